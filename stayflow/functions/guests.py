@@ -21,6 +21,12 @@ def is_json_object(text) -> Column:
     return F.coalesce(F.json_object_keys(col(text)).isNotNull(), F.lit(False))
 
 
+def raw_member(text, key: str) -> Column:
+    """The object's member ``key`` as stored (may be ''), NULL when absent or not an object."""
+    text = col(text)
+    return F.when(is_json_object(text), F.get_json_object(text, f"$.{key}"))
+
+
 def member(text, key: str) -> Column:
     """The object's member ``key`` when it is a non-empty value, else NULL."""
     text = col(text)

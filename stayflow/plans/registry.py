@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stayflow.plans import reports
+from stayflow.plans import catalog, listings, reports
 
 QUERIES = {
     "dashboard_overview": reports.dashboard_overview,
@@ -22,4 +22,26 @@ QUERIES = {
     "payment_reconciliation": reports.payment_reconciliation,
     "approx_distinct_clients_daily": reports.approx_distinct_clients_daily,
     "approx_stay_length_percentiles": reports.approx_stay_length_percentiles,
+    "cottage_catalog": catalog.cottage_catalog,
+    "package_catalog": catalog.package_catalog,
+    "safari_catalog": catalog.safari_catalog,
+    "user_profiles": catalog.user_profiles,
+    "staff_users": catalog.staff_users,
+    "price_list": catalog.price_list,
+    "validate_booking_requests": catalog.validate_booking_requests,
+    "validate_booking_changes": catalog.validate_booking_changes,
+    "resolve_cottages": catalog.resolve_cottages,
+    "lookup_active_packages": catalog.lookup_active_packages,
+    "guest_contacts": listings.guest_contacts,
+    "booking_details": listings.booking_details,
+    "booking_safaris": listings.booking_safaris,
+    "booking_payments": listings.booking_payments,
+    "recent_user_bookings": listings.recent_user_bookings,
+    "recent_bookings": listings.recent_bookings,
+    "search_bookings": listings.search_bookings,
+    "search_user_bookings": listings.search_user_bookings,
+    "search_payments": listings.search_payments,
+    "search_users": listings.search_users,
+    "page_totals": listings.page_totals,
+    "confirmation_payloads": listings.confirmation_payloads,
 }

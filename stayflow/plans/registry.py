@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stayflow.plans import catalog, listings, reports
+from stayflow.plans import availability, catalog, listings, reports
 
 QUERIES = {
     "dashboard_overview": reports.dashboard_overview,
@@ -44,4 +44,17 @@ QUERIES = {
     "search_users": listings.search_users,
     "page_totals": listings.page_totals,
     "confirmation_payloads": listings.confirmation_payloads,
+    "booking_conflicts": availability.booking_conflicts,
+    "check_availability": availability.check_availability,
+    "booking_calendar": availability.booking_calendar,
+    "double_booked_stays": availability.double_booked_stays,
+    "occupied_nights_by_month": availability.occupied_nights_by_month,
+    "safari_slots": availability.safari_slots,
+    "safari_available_dates": availability.safari_available_dates,
+    "validate_safari_selections": availability.validate_safari_selections,
+    "safari_selection_totals": availability.safari_selection_totals,
+    "overfilled_slots": availability.overfilled_slots,
+    "quote_stays": availability.quote_stays,
+    "quote_packages": availability.quote_packages,
+    "included_safaris": availability.included_safaris,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stayflow.plans import availability, catalog, listings, reports
+from stayflow.plans import availability, catalog, changes, listings, reports
 
 QUERIES = {
     "dashboard_overview": reports.dashboard_overview,
@@ -57,4 +57,23 @@ QUERIES = {
     "quote_stays": availability.quote_stays,
     "quote_packages": availability.quote_packages,
     "included_safaris": availability.included_safaris,
+    "set_booking_status": changes.set_booking_status,
+    "set_payment_status": changes.set_payment_status,
+    "open_payment_orders": changes.open_payment_orders,
+    "verify_payment_signatures": changes.verify_payment_signatures,
+    "settle_payments": changes.settle_payments,
+    "settle_gateway_callbacks": changes.settle_gateway_callbacks,
+    "fail_payments": changes.fail_payments,
+    "confirm_offline": changes.confirm_offline,
+    "insert_catalog": changes.insert_catalog,
+    "insert_missing_cottages": changes.insert_missing_cottages,
+    "replace_cottages": changes.replace_cottages,
+    "patch_cottages": changes.patch_cottages,
+    "update_profiles": changes.update_profiles,
+    "set_user_roles": changes.set_user_roles,
+    "update_prices": changes.update_prices,
+    "deactivate_cottages": changes.deactivate_cottages,
+    "delete_unreferenced": changes.delete_unreferenced,
+    "register_users": changes.register_users,
+    "cascade_delete": changes.cascade_delete,
 }

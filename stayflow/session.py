@@ -57,8 +57,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster this must be set to shared storage. Only when it is unset
     (a local session, as in tests) a fresh local folder is made and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if context_dir:
+        return context_dir
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        spark.sparkContext.setCheckpointDir(configured)
         return configured
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name shared storage on a cluster")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stayflow.plans import availability, catalog, changes, listings, reports
+from stayflow.plans import admission, availability, catalog, changes, listings, reports, sources
 
 QUERIES = {
     "dashboard_overview": reports.dashboard_overview,
@@ -76,4 +76,8 @@ QUERIES = {
     "delete_unreferenced": changes.delete_unreferenced,
     "register_users": changes.register_users,
     "cascade_delete": changes.cascade_delete,
+    "admit_booking_requests": admission.admit_booking_requests,
+    "constraint_violations": sources.constraint_violations,
+    "load_reservation_tables": sources.load_reservation_tables,
+    "publish_snapshot": sources.publish_snapshot,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stayflow.plans import admission, availability, catalog, changes, listings, reports, sources
+from stayflow.plans import admission, availability, catalog, changes, listings, reports, sources, streams
 
 QUERIES = {
     "dashboard_overview": reports.dashboard_overview,
@@ -80,4 +80,8 @@ QUERIES = {
     "constraint_violations": sources.constraint_violations,
     "load_reservation_tables": sources.load_reservation_tables,
     "publish_snapshot": sources.publish_snapshot,
+    "ingest_change_feeds": streams.ingest_change_feeds,
+    "stream_availability_checks": streams.stream_availability_checks,
+    "rate_limit_breaches": streams.rate_limit_breaches,
+    "client_request_counts": streams.client_request_counts,
 }

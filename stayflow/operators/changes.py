@@ -45,8 +45,9 @@ def next_id_base(table: DataFrame) -> int:
     return int(value or 0)
 
 
-def payment_rows(rows: DataFrame, id_base: int) -> DataFrame:
-    """New payments rows in the stored layout from columns named like the table's."""
+def payment_rows(rows: DataFrame, id_base: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """New payments rows in the stored layout from columns named like the table's
+    (``keep`` names extra columns to carry along)."""
     cols = {
         "id": (F.lit(id_base) + F.col("change_id")).cast("bigint"),
         "booking_id": F.col("booking_id").cast("bigint"),
@@ -62,7 +63,7 @@ def payment_rows(rows: DataFrame, id_base: int) -> DataFrame:
         "created_at": F.col("ts"),
         "updated_at": F.col("ts"),
     }
-    return rows.select(*[c.alias(n) for n, c in cols.items()])
+    return rows.select(*[c.alias(n) for n, c in cols.items()], *keep)
 
 
 def _apply_to_bookings(bookings: DataFrame, updates: DataFrame, assignments: dict[str, str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stayflow.plans import admission, availability, catalog, changes, listings, reports, sources, streams
+from stayflow.plans import admission, availability, catalog, changes, feeds, listings, reports, sources, streams
 
 QUERIES = {
     "dashboard_overview": reports.dashboard_overview,
@@ -84,4 +84,7 @@ QUERIES = {
     "stream_availability_checks": streams.stream_availability_checks,
     "rate_limit_breaches": streams.rate_limit_breaches,
     "client_request_counts": streams.client_request_counts,
+    "apply_booking_changes": streams.apply_booking_changes,
+    "apply_entity_changes": feeds.apply_entity_changes,
+    "route_notifications": feeds.route_notifications,
 }

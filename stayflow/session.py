@@ -82,3 +82,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan once (an RDD
+    checkpoint recomputes it unless cached), and later stages read a columnar,
+    prunable table. The folder survives executor loss because it lives in
+    shared storage.
+    """
+    spark = df.sparkSession
+    target = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

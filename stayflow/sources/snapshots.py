@@ -80,7 +80,7 @@ class SnapshotStore:
 
     # -- writing -----------------------------------------------------------
     def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
-                carry_over: bool = True) -> int:
+                carry_over: bool = True, meta: dict | None = None) -> int:
         """Write ``tables`` as one new version and publish it.
 
         Tables of the previous version not named here are carried over by
@@ -98,7 +98,7 @@ class SnapshotStore:
                 writer = writer.partitionBy(*cols)
             writer.save(target)
             locations[name] = target
-        self._commit(version, {"version": version, "tables": locations})
+        self._commit(version, {**(meta or {}), "version": version, "tables": locations})
         return version
 
     def _commit(self, version: int, manifest: dict) -> None:

@@ -52,3 +52,23 @@ def test_feed_ingestion_restart_equals_batch(spark, sf001):
                              "count(DISTINCT change_id)::BIGINT AS rows_written FROM booking_changes")
     table = feeds.ingested(spark, f"{root}/tables", "booking_changes")
     assert_same(table, out, "SELECT DISTINCT * FROM booking_changes")
+
+
+def test_booking_change_stream_restart_equals_serial(spark, sf001):
+    from stayflow.plans import SIGNING_KEY
+    from stayflow.sources import Tables
+    from stayflow.streaming.booking_changes import keep_bookings_current
+    from tests.test_booking_changes import serial_apply
+
+    out, folder, chunks = _split_feed(sf001, "booking_changes", 1)
+    # One file holding the whole feed plus a redelivered copy of some rows.
+    pq.write_table(chunks[0], os.path.join(folder, "part-0.parquet"))
+    root = tempfile.mkdtemp(prefix="stayflow-stream-")
+    t = Tables(spark, sf001)
+    keep_bookings_current(spark, out, t.bookings, t.payments, f"{root}/tables", f"{root}/checkpoint", SIGNING_KEY)
+    store = keep_bookings_current(spark, out, t.bookings, t.payments, f"{root}/tables", f"{root}/checkpoint",
+                                  SIGNING_KEY)
+    _, want_books, _ = serial_apply(sf001)
+    got = {r.id: (r.status, r.payment_status) for r in store.read("bookings").collect()}
+    assert got == {k: (b["status"], b["payment_status"]) for k, b in want_books.items()}
+    assert len(store.versions()) == 1

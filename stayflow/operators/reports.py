@@ -260,10 +260,17 @@ def payment_reconciliation(bookings: DataFrame, payments: DataFrame) -> DataFram
             .filter(F.col("issue").isNotNull()))
 
 
-def approx_distinct_clients_daily(request_log: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct clients per UTC day (relative error ``rsd``)."""
+def approx_distinct_clients_daily(request_log: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Distinct clients per UTC day from HyperLogLog sketches.
+
+    The DataSketches HLL sketch keeps exact coupon lists while a day has few
+    clients and a fixed 2^``lg_config_k`` register array beyond (relative
+    standard error 1.04 / 2^(k/2), 0.4% at k=16). Sketches are merged map-side,
+    so a day with a hot client costs no more than any other day.
+    """
     return (request_log.groupBy(F.to_date("ts").alias("date"))
-            .agg(F.approx_count_distinct("client", rsd).cast("double").alias("distinct_clients")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client", lg_config_k)).cast("double")
+                 .alias("distinct_clients")))
 
 
 def approx_stay_length_percentiles(bookings: DataFrame, accuracy: int = 10000) -> DataFrame:

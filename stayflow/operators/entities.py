@@ -303,3 +303,39 @@ def register_users(users: DataFrame, changes: DataFrame) -> ChangeSet:
         F.lit(True).alias("is_active"), "date_of_birth", F.lit(None).cast("timestamp_ntz").alias("last_login"),
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
     return ChangeSet(outcomes, {"users": users.unionByName(new_users)})
+
+
+def insert_missing(table: DataFrame, rows: DataFrame, key: str, order: str | None = None) -> DataFrame:
+    """Idempotent load: ``table`` plus the rows whose natural ``key`` is absent
+    from it; among new rows sharing a key the first by ``order`` (or any) wins.
+    Loading the same rows again adds nothing."""
+    fresh = rows.join(table.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
+    if order is not None:
+        first = fresh.groupBy(key).agg(F.min(order).alias("_first"))
+        fresh = fresh.join(first, key).filter(F.col(order) == F.col("_first")).drop("_first")
+    fresh = fresh.dropDuplicates([key])
+    return table.unionByName(fresh.select(*table.columns))
+
+
+# Parent -> (child table, child column) pairs removed along with a deleted row.
+CASCADES = {
+    "users": (("bookings", "user_id"),),
+    "cottages": (("bookings", "cottage_id"),),
+    "packages": (("bookings", "package_id"),),
+    "bookings": (("safari_bookings", "booking_id"), ("payments", "booking_id")),
+}
+
+
+def cascade_delete_rows(tables: dict[str, DataFrame], table: str, ids: DataFrame) -> dict[str, DataFrame]:
+    """Remove rows ``ids.id`` of ``table`` and, transitively, every row that
+    refers to a removed row; returns the surviving tables."""
+    survivors = dict(tables)
+    pending = [(table, ids.select("id").distinct())]
+    while pending:
+        name, gone = pending.pop()
+        survivors[name] = survivors[name].join(gone, "id", "left_anti")
+        for child, column in CASCADES.get(name, ()):
+            if child in survivors:
+                child_gone = tables[child].join(gone.withColumnRenamed("id", column), column, "left_semi").select("id")
+                pending.append((child, child_gone))
+    return survivors

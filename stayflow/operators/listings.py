@@ -167,3 +167,21 @@ def page_totals(bookings: DataFrame, cottages: DataFrame, *, status=None, paymen
     return rows.agg(total.alias("total")).select(
         "total", F.lit(page).cast("int").alias("page"), F.lit(limit).cast("int").alias("limit"),
         F.ceil(F.col("total") / F.lit(limit)).cast("bigint").alias("total_pages"))
+
+
+def booking_details_for(bookings: DataFrame, cottages: DataFrame, packages: DataFrame, requests: DataFrame,
+                        key: str = "booking_reference") -> DataFrame:
+    """Details of the bookings named by ``requests[key]`` (reference or id),
+    with the guest contact parsed; unknown keys give no row."""
+    wanted = requests.select(key, *(["request_id"] if "request_id" in requests.columns else [])).distinct()
+    picked = bookings.join(wanted, key)
+    details = booking_details(picked, cottages, packages)
+    contacts = picked.select("id", *contact_columns("guest_details"))
+    extra = ["request_id"] if "request_id" in wanted.columns else []
+    return details.join(contacts, "id").join(picked.select("id", *extra), "id")
+
+
+def user_profiles_for(users: DataFrame, ids: DataFrame) -> DataFrame:
+    """Public profile columns of the requested user ids (never the password hash)."""
+    from stayflow.operators.catalog import user_profiles
+    return user_profiles(users.join(ids.select("id").distinct(), "id", "left_semi"))

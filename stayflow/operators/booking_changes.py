@@ -19,12 +19,12 @@ payment was created, so a late failure overwrites a success.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.predicates import BOOKING_STATUSES, PAYMENT_STATUSES, first_failure, missing_number, missing_text
 from stayflow.operators.changes import ChangeSet, OFFLINE_METHOD, ONLINE_METHOD, next_id_base, payment_rows, signature_valid
-from stayflow.operators.common import distinct_by
+from stayflow.operators.common import distinct_by, last_value_before
 
 BOOKING_FIELDS = ("status", "admin_notes", "payment_status", "payment_method")
 
@@ -58,20 +58,24 @@ def resolve_changes(changes: DataFrame, bookings: DataFrame, key: str) -> DataFr
     return ch.withColumn("target_booking", target).withColumn("_reason", reason).drop("_ref", "_ref_id", "_id_id")
 
 
-def apply_booking_changes(bookings: DataFrame, payments: DataFrame, changes: DataFrame, key: str) -> ChangeSet:
-    """Outcome per change (kind, booking, reject reason) and the new bookings and payments."""
+def apply_booking_changes(bookings: DataFrame, payments: DataFrame, changes: DataFrame, key: str,
+                          seq_span: int = 1 << 20) -> ChangeSet:
+    """Outcome per change (kind, booking, reject reason) and the new bookings and payments.
+
+    ``seq_span`` bounds how many changes of one booking a single task orders
+    (see :func:`~stayflow.operators.common.last_value_before`)."""
     ch = resolve_changes(changes, bookings, key)
     kind = F.col("kind")
     ok = F.col("_reason").isNull()
     # Unconditional payment-status setters, and the paid state before each change.
     setter = (F.when(ok & (kind == "payment_status"), F.col("payment_status"))
               .when(ok & (kind == "payment_callback"), F.lit("paid")))
-    per_booking = Window.partitionBy("target_booking").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     stored = bookings.select(F.col("id").alias("target_booking"), F.col("payment_status").alias("_stored_ps"),
                              F.col("total_amount").alias("_total"))
-    known = (ch.filter(F.col("target_booking").isNotNull()).join(stored, "target_booking", "left")
-             .withColumn("_ps_before", F.coalesce(F.last(setter, ignorenulls=True).over(per_booking),
-                                                  F.col("_stored_ps"))))
+    known = last_value_before(ch.filter(F.col("target_booking").isNotNull()), "target_booking", "seq", setter,
+                              "_set_before", span=seq_span)
+    known = (known.join(stored, "target_booking", "left")
+             .withColumn("_ps_before", F.coalesce(F.col("_set_before"), F.col("_stored_ps"))).drop("_set_before"))
     unknown = (ch.filter(F.col("target_booking").isNull())
                .withColumn("_stored_ps", F.lit(None).cast("string"))
                .withColumn("_total", F.lit(None).cast("decimal(12,2)"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.operators.common import active, position
+from stayflow.operators.common import active, position, rank_within
 
 # Amenities shown for a cottage that has none recorded.
 DEFAULT_AMENITIES = ("AC", "WiFi", "Kitchen", "Private Bathroom")
@@ -22,7 +22,7 @@ def cottage_catalog(cottages: DataFrame) -> DataFrame:
         F.coalesce("images", empty_list()).alias("images"),
         F.lit(True).alias("is_active"),
         F.lit(0).cast("int").alias("total_bookings"))
-    return out.withColumn("position", position(F.col("base_price").asc(), F.col("id").asc()))
+    return rank_within(out, [F.col("base_price").asc(), F.col("id").asc()])
 
 
 def package_catalog(packages: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def safari_catalog(safari_types: DataFrame) -> DataFrame:
     out = active(safari_types).select(
         "id", "name", "description", "price", "duration", "max_guests",
         *[F.coalesce(c, empty_list()).alias(c) for c in ("includes", "highlights", "time_slots")])
-    return out.withColumn("position", position(F.col("price").asc(), F.col("id").asc()))
+    return rank_within(out, [F.col("price").asc(), F.col("id").asc()])
 
 
 def user_profiles(users: DataFrame) -> DataFrame:
@@ -68,5 +68,4 @@ def price_list(cottages: DataFrame, packages: DataFrame, safari_types: DataFrame
     rows = (part(cottages, "cottage", "base_price")
             .unionByName(part(packages, "package", "price"))
             .unionByName(part(safari_types, "safari", "price")))
-    return rows.withColumn("position", position(F.col("price").asc_nulls_first(), F.col("id").asc(),
-                                                partition_by="kind"))
+    return rank_within(rows, [F.col("price").asc_nulls_first(), F.col("id").asc()], key="kind")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stayflow.functions.dates import as_date, ts_lit
 from stayflow.functions.guests import contact_columns
 from stayflow.functions.text import contains_pattern
-from stayflow.operators.common import position, top_rows
+from stayflow.operators.common import rank_within, top_rows
 
 def newest_first():
     return [F.col("created_at").desc(), F.col("id").asc()]
@@ -58,9 +58,8 @@ def booking_payments(payments: DataFrame, bookings: DataFrame) -> DataFrame:
                         F.col("total_amount").alias("booking_amount"))
     out = (payments.select("id", "booking_id", "amount", "payment_method", "status", "created_at")
            .join(b, "booking_id"))
-    return out.select("id", "booking_id", "amount", "payment_method", "status", "created_at",
-                      "booking_reference", "booking_amount",
-                      position(*newest_first(), partition_by="booking_id").alias("position"))
+    return rank_within(out.select("id", "booking_id", "amount", "payment_method", "status", "created_at",
+                                  "booking_reference", "booking_amount"), newest_first(), key="booking_id")
 
 
 def recent_user_bookings(bookings: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:

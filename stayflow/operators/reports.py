@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.dates import days_back_midnight, months_back_midnight, ts_lit, as_date
-from stayflow.operators.common import active, position
+from stayflow.operators.common import active, position, rank_within
 
 MONEY_SUM = "decimal(22,2)"
 
@@ -241,7 +241,7 @@ def safari_stats(safari_types: DataFrame, safari_bookings: DataFrame) -> DataFra
                    (F.col("price") * F.col("total_participants")).cast("decimal(24,2)").alias("total_revenue"),
                    (F.col("total_participants").cast("double") / F.col("total_bookings"))
                    .alias("avg_participants_per_booking")))
-    return out.withColumn("position", position(F.col("total_revenue").desc_nulls_last(), F.col("id").asc()))
+    return rank_within(out, [F.col("total_revenue").desc_nulls_last(), F.col("id").asc()])
 
 
 def payment_reconciliation(bookings: DataFrame, payments: DataFrame) -> DataFrame:

@@ -129,3 +129,13 @@ def test_mixed_feed_equals_serial_loop(spark, folder):
     got_pay = {r.id: dict(booking_id=r.booking_id, order=r.gateway_order_id, status=r.status, pay_id=r.gateway_payment_id,
                           updated_at=pd.Timestamp(r.updated_at)) for r in result.tables["payments"].collect()}
     assert got_pay == {k: {**p, "updated_at": pd.Timestamp(p["updated_at"])} for k, p in want_payments.items()}
+
+
+@pytest.mark.parametrize("span", [1, 7, 1 << 40])
+def test_result_independent_of_seq_span(spark, sf001, span):
+    t = Tables(spark, sf001)
+    result = apply_booking_changes(t.bookings, t.payments, t.booking_changes, KEY, seq_span=span)
+    want_outcomes, want_books, _ = serial_apply(sf001)
+    assert {r.change_id: r.reject_reason for r in result.outcomes.collect()} == want_outcomes
+    got = {r.id: (r.status, r.payment_status) for r in result.tables["bookings"].collect()}
+    assert got == {k: (b["status"], b["payment_status"]) for k, b in want_books.items()}

@@ -71,8 +71,8 @@ def insert_catalog(cottages: DataFrame, packages: DataFrame, safari_types: DataF
     guests = F.when(missing_number("max_guests"), F.lit(DEFAULT_COTTAGE_GUESTS)).otherwise(F.col("max_guests"))
     outcomes = rows.select("change_id", "target", F.col("target_id").alias("new_id"),
                            F.when(is_cottage, cottage_slug()).alias("type_value"),
-                           F.when(is_cottage, price).alias("base_price"),
-                           F.when(is_cottage, guests).cast("int").alias("max_guests"),
+                           F.when(target == "cottages", price).alias("base_price"),
+                           F.when(target == "cottages", guests).cast("int").alias("max_guests"),
                            "reject_reason")
     accepted = rows.filter(ok)
     new_cottages = accepted.filter(target == "cottages").select(

@@ -281,3 +281,28 @@ def approx_stay_length_percentiles(bookings: DataFrame, accuracy: int = 10000) -
             .agg(F.count(F.lit(1)).alias("stays"),
                  F.percentile_approx("nights", 0.5, accuracy).cast("int").alias("p50_nights"),
                  F.percentile_approx("nights", 0.9, accuracy).cast("int").alias("p90_nights")))
+
+
+def revenue_by_stay_month(bookings: DataFrame, statuses=("confirmed", "completed")) -> DataFrame:
+    """Revenue recognised in the months the nights are stayed, per cottage.
+
+    Each stay in ``statuses`` with check-out after check-in is expanded only
+    into the calendar months it spans (not into nights); a month receives
+    total_amount x (nights in that month) / (nights of the stay), in whole
+    paise rounded half up, and the shares are summed per cottage and month.
+    """
+    stays = bookings.filter(F.col("cottage_id").isNotNull() & F.col("status").isin(*statuses)
+                            & (F.col("check_out_date") > F.col("check_in_date"))) \
+        .select("cottage_id", "total_amount", "check_in_date", "check_out_date",
+                F.datediff("check_out_date", "check_in_date").alias("_nights"))
+    months = F.sequence(F.trunc("check_in_date", "month"), F.trunc(F.date_sub("check_out_date", 1), "month"),
+                        F.expr("INTERVAL 1 MONTH"))
+    parts = stays.withColumn("month", F.explode(months))
+    month_end = F.add_months("month", 1)
+    in_month = F.datediff(F.least("check_out_date", month_end), F.greatest("check_in_date", "month"))
+    paise = (F.col("total_amount") * 100).cast("decimal(38,0)") * in_month
+    share = F.round(paise / F.col("_nights").cast("decimal(38,0)"), 0)
+    return (parts.select("cottage_id", "month", in_month.alias("_n"), share.alias("_paise"))
+            .groupBy("cottage_id", "month")
+            .agg(F.sum("_n").cast("bigint").alias("nights"),
+                 (F.sum("_paise") / 100).cast(MONEY_SUM).alias("revenue")))

@@ -10,9 +10,9 @@ k AS (SELECT *, CASE
 SELECT change_id, target, target_id AS new_id,
        CASE WHEN reason IS NULL AND target = 'cottages' THEN
          CASE WHEN type IS NULL OR type = '' THEN regexp_replace(lower(name), '\s+', '-', 'g') ELSE type END END AS type_value,
-       CASE WHEN reason IS NULL AND target = 'cottages' THEN
+       CASE WHEN target = 'cottages' THEN
          CASE WHEN price IS NULL OR price = 0 THEN 15000 ELSE price END END::DECIMAL(12,2) AS base_price,
-       CASE WHEN reason IS NULL AND target = 'cottages' THEN
+       CASE WHEN target = 'cottages' THEN
          CASE WHEN max_guests IS NULL OR max_guests = 0 THEN 4 ELSE max_guests END END::INTEGER AS max_guests,
        reason AS reject_reason
 FROM k

@@ -87,4 +87,5 @@ QUERIES = {
     "apply_booking_changes": streams.apply_booking_changes,
     "apply_entity_changes": feeds.apply_entity_changes,
     "route_notifications": feeds.route_notifications,
+    "revenue_by_stay_month": reports.revenue_by_stay_month,
 }

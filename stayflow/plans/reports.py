@@ -86,3 +86,7 @@ def approx_distinct_clients_daily(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_stay_length_percentiles(spark: SparkSession, path: str) -> DataFrame:
     return reports.approx_stay_length_percentiles(Tables(spark, path).bookings)
+
+
+def revenue_by_stay_month(spark: SparkSession, path: str) -> DataFrame:
+    return reports.revenue_by_stay_month(Tables(spark, path).bookings)

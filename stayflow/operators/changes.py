@@ -188,16 +188,16 @@ def settle_payments(bookings: DataFrame, payments: DataFrame, changes: DataFrame
 def settle_gateway_callbacks(bookings: DataFrame, payments: DataFrame, changes: DataFrame, key: str) -> ChangeSet:
     """Outcome per callback (reason, payments matched by order id, whether the
     order belongs to the named booking) and the settled tables."""
-    judged = _callback_outcomes(bookings, changes, key)
+    assessed = _callback_outcomes(bookings, changes, key)
     counts = (payments.filter(F.col("gateway_order_id").isNotNull())
               .groupBy("gateway_order_id", "booking_id").agg(F.count(F.lit(1)).alias("_n")))
-    per_callback = (judged.filter(F.col("reject_reason").isNull()).select("change_id", "gateway_order_id", "_booking_id")
+    per_callback = (assessed.filter(F.col("reject_reason").isNull()).select("change_id", "gateway_order_id", "_booking_id")
                     .join(counts, "gateway_order_id")
                     .groupBy("change_id")
                     .agg(F.sum("_n").alias("_matched"),
                          F.max((F.col("booking_id") == F.col("_booking_id")).cast("int")).alias("_own")))
     ok = F.col("reject_reason").isNull()
-    outcomes = judged.join(per_callback, "change_id", "left").select(
+    outcomes = assessed.join(per_callback, "change_id", "left").select(
         "change_id", "reject_reason",
         F.when(ok, F.coalesce("_matched", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("matched_payments"),
         F.when(ok, F.coalesce(F.col("_own") == 1, F.lit(False))).alias("order_matches_booking"))

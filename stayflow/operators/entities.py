@@ -238,9 +238,9 @@ def delete_unreferenced(cottages: DataFrame, packages: DataFrame, safari_types:
                                                 F.col("safari_type_id").alias("target_id")))
             .unionByName(enquiries.select(F.lit("safari_types").alias("target"), F.col("safari_id").alias("target_id")))
             .distinct().withColumn("_ref", F.lit(True)))
-    judged = rows.join(known, ["target", "target_id"], "left").join(refs, ["target", "target_id"], "left")
+    assessed = rows.join(known, ["target", "target_id"], "left").join(refs, ["target", "target_id"], "left")
     reason = first_failure((F.col("_known").isNull(), "not_found"), (F.col("_ref").isNotNull(), "in_use"))
-    outcomes = judged.select("change_id", "target", "target_id", reason.alias("reject_reason"))
+    outcomes = assessed.select("change_id", "target", "target_id", reason.alias("reject_reason"))
     removed = outcomes.filter(F.col("reject_reason").isNull())
     tables = {}
     for kind, table in (("cottages", cottages), ("packages", packages), ("safari_types", safari_types)):

@@ -203,23 +203,23 @@ def apply_entity_changes(tables: dict[str, DataFrame], bookings: DataFrame, safa
               .when(is_delete, F.when(F.col("seq") == F.col("_del"), F.lit(None).cast("string"))
                     .otherwise(F.coalesce(delete_reason, F.lit("not_found"))))
               .otherwise(other_reason))
-    judged = materialize(rows.withColumn("reject_reason", reason), "entity-feed-judged")
-    first_insert = judged.select("target", "target_id", "_ins").filter(F.col("_ins").isNotNull()).distinct()
-    first_delete = judged.select("target", "target_id", "_del").filter(F.col("_del").isNotNull()).distinct()
+    assessed = materialize(rows.withColumn("reject_reason", reason), "entity-feed-assessed")
+    first_insert = assessed.select("target", "target_id", "_ins").filter(F.col("_ins").isNotNull()).distinct()
+    first_delete = assessed.select("target", "target_id", "_del").filter(F.col("_del").isNotNull()).distinct()
     # A set_role change also addresses the users holding its email (stored or registered before it).
-    by_email = judged.filter((F.col("op") == "set_role") & F.col("email").isNotNull() & role_rule.isNull())
+    by_email = assessed.filter((F.col("op") == "set_role") & F.col("email").isNotNull() & role_rule.isNull())
     holders = (tables["users"].select(F.col("id").alias("_uid"), F.col("email").alias("_em"),
                                       F.lit(None).cast("bigint").alias("_since"))
-               .unionByName(judged.filter((F.col("op") == "register") & F.col("reject_reason").isNull())
+               .unionByName(assessed.filter((F.col("op") == "register") & F.col("reject_reason").isNull())
                             .select(F.col("target_id").alias("_uid"), F.lower("email").alias("_em"),
                                     F.col("seq").alias("_since"))))
     email_hits = (by_email.join(holders, by_email.email == holders._em)
                   .filter(F.col("_since").isNull() | (F.col("_since") < F.col("seq")))
                   .withColumn("target_id", F.col("_uid")).withColumn("reject_reason", F.lit(None).cast("string"))
-                  .select(*judged.columns))
-    applied = judged.filter(F.col("reject_reason").isNull()).unionByName(email_hits) \
+                  .select(*assessed.columns))
+    applied = assessed.filter(F.col("reject_reason").isNull()).unionByName(email_hits) \
         .dropDuplicates(["change_id", "target", "target_id"])
-    outcomes = judged.select("change_id", "target", "op", "target_id", "reject_reason")
+    outcomes = assessed.select("change_id", "target", "op", "target_id", "reject_reason")
 
     new_tables = {}
     for target in TABLES:

@@ -87,7 +87,7 @@ def selection_lines(requests: DataFrame) -> DataFrame:
 
 def validate_safari_selections(requests: DataFrame, safari_types: DataFrame, safari_bookings: DataFrame) -> DataFrame:
     """Each selected line checked against the active safaris and the seats left
-    after stored bookings; lines are judged independently of each other."""
+    after stored bookings; lines are assessed independently of each other."""
     lines = selection_lines(requests)
     st = active(safari_types).select(F.col("id").alias("safari_id"), "name", "price",
                                      F.coalesce("max_guests", F.lit(0)).alias("_cap"))
@@ -108,8 +108,8 @@ def validate_safari_selections(requests: DataFrame, safari_types: DataFrame, saf
 def safari_selection_totals(requests: DataFrame, safari_types: DataFrame, safari_bookings: DataFrame) -> DataFrame:
     """Per request: price of its valid lines and whether every line is valid.
     An empty selection is valid at 0; a missing one is 'missing_field'."""
-    judged = validate_safari_selections(requests, safari_types, safari_bookings)
-    per_request = judged.groupBy("request_id").agg(
+    assessed = validate_safari_selections(requests, safari_types, safari_bookings)
+    per_request = assessed.groupBy("request_id").agg(
         F.sum("total_price").alias("_sum"), F.bool_and("valid").alias("_all"))
     req = distinct_by(requests, "request_id").select("request_id", F.col("safaris").isNull().alias("_absent"))
     out = req.join(per_request, "request_id", "left")

@@ -130,8 +130,8 @@ def test_two_lines_may_overfill_together(spark):
                                                time_slot="06:00")])
     lines = [dict(safari_id=1, date=day, time_slot="06:00", participants=2)] * 2
     reqs = table(spark, "booking_requests", [request(1, "lake", day, day, safaris=lines)])
-    judged = safaris.validate_safari_selections(reqs, st, sb).collect()
-    assert [r.valid for r in judged] == [True, True]
+    assessed = safaris.validate_safari_selections(reqs, st, sb).collect()
+    assert [r.valid for r in assessed] == [True, True]
     total = safaris.safari_selection_totals(reqs, st, sb).first()
     assert (total.total_price, total.all_valid) == (Decimal("3200.00"), True)
 

@@ -196,3 +196,15 @@ def test_staff_names_fall_back_to_first_and_last(spark):
                                    dict(id=2, email="b@x", password_hash="h", role="Admin", is_active=True)])
     got = [(r.id, r.name) for r in catalog.staff_users(users).collect()]
     assert got == [(1, "Ann")]
+
+
+def test_far_future_stay_does_not_explode(spark):
+    """A made-up stay ending in 9999 still meets the requests it overlaps."""
+    cottages = table(spark, "cottages", [cottage(1, "lake", "100", 4)])
+    stays = table(spark, "bookings", [booking(10, 1, D(2024, 4, 10), D(9999, 1, 1))])
+    reqs = table(spark, "booking_requests", [request(1, "lake", D(2024, 5, 1), D(2024, 5, 3)),
+                                             request(2, "lake", D(2024, 4, 1), D(2024, 4, 5))])
+    pairs = availability.booking_conflicts(reqs, cottages, stays)
+    assert sorted(r.request_id for r in pairs.collect()) == [1]
+    empty = availability.booking_conflicts(reqs, cottages, table(spark, "bookings", []))
+    assert empty.count() == 0

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.operators.availability import check_availability
-from stayflow.streaming.common import BATCH_COLUMN, read_batches, read_feed_stream, run_stream, write_batch
+from stayflow.streaming.common import (
+    BATCH_COLUMN, distinct_by_key, read_batches, read_feed_stream, run_stream, write_batch,
+)
 
 
 def stream_availability_checks(spark: SparkSession, source: str, cottages: DataFrame, bookings: DataFrame,
@@ -14,14 +16,10 @@ def stream_availability_checks(spark: SparkSession, source: str, cottages: DataF
     (a stream-static join per micro-batch); repeated request ids are answered once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, root, before=batch_id)
-        fresh = batch.dropDuplicates(["request_id"])
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("request_id"), "request_id", "left_anti")
-        write_batch(check_availability(fresh, cottages, bookings), root, batch_id)
-
-    run_stream(read_feed_stream(spark, source, "booking_requests", max_files_per_trigger), handle, checkpoint,
-               name="availability_checks")
+        write_batch(check_availability(batch, cottages, bookings), root, batch_id)
+
+    requests = distinct_by_key(read_feed_stream(spark, source, "booking_requests", max_files_per_trigger), "request_id")
+    run_stream(requests, handle, checkpoint, name="availability_checks")
 
 
 def answers(spark: SparkSession, root: str) -> DataFrame:

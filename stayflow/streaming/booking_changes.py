@@ -4,7 +4,7 @@ Each micro-batch is applied, in ``seq`` order within the batch, to the latest
 published snapshot; changes that arrive in a later batch apply later whatever
 their ``seq``. The new bookings and payments are published together as one
 version whose manifest records the batch id, so a replayed batch is skipped.
-Change ids already applied by earlier batches are ignored.
+Change ids seen in earlier batches are dropped against streaming state.
 """
 
 from __future__ import annotations
@@ -13,28 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.operators.booking_changes import apply_booking_changes
 from stayflow.sources.snapshots import SnapshotStore
-from stayflow.streaming.common import read_batches, read_feed_stream, run_stream, write_batch
+from stayflow.streaming.common import distinct_by_key, read_feed_stream, run_stream
 
 
 def keep_bookings_current(spark: SparkSession, source: str, bookings: DataFrame, payments: DataFrame, root: str,
                           checkpoint: str, key: str, max_files_per_trigger: int | None = None) -> SnapshotStore:
     store = SnapshotStore(spark, f"{root}/snapshot")
-    applied_root = f"{root}/applied"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         manifest = store.manifest()
         if manifest.get("batch_id", -1) >= batch_id:
             return
-        fresh = batch.dropDuplicates(["change_id"])
-        earlier = read_batches(spark, applied_root, before=batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("change_id"), "change_id", "left_anti")
-        write_batch(fresh.select("change_id"), applied_root, batch_id)
         current_b = store.read("bookings") if manifest["tables"] else bookings
         current_p = store.read("payments") if manifest["tables"] else payments
-        result = apply_booking_changes(current_b, current_p, fresh, key)
+        result = apply_booking_changes(current_b, current_p, batch, key)
         store.publish(result.tables, meta={"batch_id": batch_id})
 
-    run_stream(read_feed_stream(spark, source, "booking_changes", max_files_per_trigger), handle, checkpoint,
-               name="booking_changes")
+    changes = distinct_by_key(read_feed_stream(spark, source, "booking_changes", max_files_per_trigger), "change_id")
+    run_stream(changes, handle, checkpoint, name="booking_changes")
     return store

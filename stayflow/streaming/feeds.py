@@ -8,33 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.sources.schemas import FEED_KEYS
-from stayflow.streaming.common import BATCH_COLUMN, read_batches, read_feed_stream, run_stream, write_batch
-
-
-def _ingest_handler(spark: SparkSession, root: str, name: str, key: str):
-    table_root = f"{root}/{name}"
-    metrics_root = f"{root}/_metrics/{name}"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, table_root, before=batch_id)
-        fresh = batch.dropDuplicates([key])
-        if earlier is not None:
-            fresh = fresh.join(earlier.select(key), key, "left_anti")
-        write_batch(fresh, table_root, batch_id)
-        counts = batch.agg(F.count(F.lit(1)).alias("rows_read"))
-        write_batch(counts, metrics_root, batch_id)
-
-    return handle
+from stayflow.streaming.common import (
+    BATCH_COLUMN, distinct_by_key, read_batches, read_feed_stream, run_stream, write_batch,
+)
 
 
 def ingest_change_feeds(spark: SparkSession, source: str, root: str, checkpoint_root: str,
                         feeds=tuple(FEED_KEYS), max_files_per_trigger: int | None = None) -> None:
-    """Run (until all available input is consumed) one stream per feed that
-    appends each distinct change once to ``<root>/<feed>``."""
+    """Run (until all available input is consumed) two streams per feed: one
+    appends each distinct change once to ``<root>/<feed>`` (repeated ids are
+    dropped against streaming state), one records how many rows each
+    micro-batch read, repeats included."""
     for name in feeds:
-        stream = read_feed_stream(spark, source, name, max_files_per_trigger)
-        run_stream(stream, _ingest_handler(spark, root, name, FEED_KEYS[name]), f"{checkpoint_root}/{name}",
-                   name=f"ingest_{name}")
+        key = FEED_KEYS[name]
+        table_root, metrics_root = f"{root}/{name}", f"{root}/_metrics/{name}"
+        distinct = distinct_by_key(read_feed_stream(spark, source, name, max_files_per_trigger), key)
+        run_stream(distinct, lambda batch, batch_id, r=table_root: write_batch(batch, r, batch_id),
+                   f"{checkpoint_root}/{name}", name=f"ingest_{name}")
+        counted = read_feed_stream(spark, source, name, max_files_per_trigger)
+        run_stream(counted, lambda batch, batch_id, r=metrics_root: write_batch(
+            batch.agg(F.count(F.lit(1)).alias("rows_read")), r, batch_id),
+            f"{checkpoint_root}/{name}-read", name=f"read_{name}")
 
 
 def ingested(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -30,9 +30,15 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
                       .filter(F.col("n") > 1).select(column))
             rows = df.select("id", column).join(shared, column)
             parts.append(_violation(rows, name, "unique", column, F.col("id"), F.col(column)))
-        for column in REQUIRED_COLUMNS.get(name, ()):
-            parts.append(_violation(df.filter(F.col(column).isNull()), name, "not_null", column, F.col("id"),
-                                    F.lit(None)))
+        required = REQUIRED_COLUMNS.get(name, ())
+        if required:
+            # All required-column checks of a table in one scan.
+            missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]),
+                               lambda c: c.isNotNull())
+            nulls = df.select("id", F.explode(missing).alias("_column"))
+            parts.append(nulls.select(F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"),
+                                      F.col("_column").alias("column_name"), F.col("id").cast("bigint").alias("row_id"),
+                                      F.lit(None).cast("string").alias("value")))
     for child, column, parent in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue

@@ -36,10 +36,14 @@ def load_tables(spark: SparkSession, path: str, names=None, fmt: str = "parquet"
 
 
 class Tables:
-    """Lazy bundle of the tables under one folder: ``Tables(spark, path).bookings``."""
+    """Lazy bundle of the tables under one folder: ``Tables(spark, path).bookings``.
+
+    The session is set to the settings every job relies on (UTC, ANSI mode).
+    """
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
-        self.spark = spark
+        from stayflow.session import configure
+        self.spark = configure(spark)
         self.path = path
         self.fmt = fmt
 

@@ -20,8 +20,11 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
 
     Parquet is the default; JSON and CSV folders written with the same layout
     read the same way. Filters and projections applied afterwards are pushed
-    into the scan by the optimizer.
+    into the scan by the optimizer. The session is set to UTC and ANSI mode,
+    which every job relies on.
     """
+    from stayflow.session import configure
+    configure(spark)
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")

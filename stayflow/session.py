@@ -73,15 +73,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint directory for intermediate tables."""
+    """A new, not yet existing path under the checkpoint directory for an
+    intermediate table or a job's output root."""
+    import uuid
     base = checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    if "://" not in base:
+        os.makedirs(base, exist_ok=True)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df, name: str = "stage"):
@@ -94,5 +94,5 @@ def materialize(df, name: str = "stage"):
     """
     spark = df.sparkSession
     target = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

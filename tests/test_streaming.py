@@ -72,3 +72,14 @@ def test_booking_change_stream_restart_equals_serial(spark, sf001):
     got = {r.id: (r.status, r.payment_status) for r in store.read("bookings").collect()}
     assert got == {k: (b["status"], b["payment_status"]) for k, b in want_books.items()}
     assert len(store.versions()) == 1
+
+
+def test_replayed_batch_is_skipped_and_nothing_removed(spark):
+    from stayflow.streaming.common import read_batches, write_batch
+    root = tempfile.mkdtemp(prefix="stayflow-sink-")
+    first = spark.createDataFrame([(1,), (2,)], "id bigint")
+    write_batch(first, root, 0)
+    write_batch(spark.createDataFrame([(9,)], "id bigint"), root, 0)
+    write_batch(spark.createDataFrame([(3,)], "id bigint"), root, 1)
+    assert sorted(r.id for r in read_batches(spark, root).collect()) == [1, 2, 3]
+    assert sorted(r.id for r in read_batches(spark, root, before=1).collect()) == [1, 2]

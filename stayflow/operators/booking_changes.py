@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from stayflow.functions.predicates import BOOKING_STATUSES, PAYMENT_STATUSES, first_failure, missing_number, missing_text
 from stayflow.operators.changes import ChangeSet, OFFLINE_METHOD, ONLINE_METHOD, next_id_base, payment_rows, signature_valid
 from stayflow.operators.common import distinct_by, last_value_before
+from stayflow.session import materialize
 
 BOOKING_FIELDS = ("status", "admin_notes", "payment_status", "payment_method")
 
@@ -83,8 +84,9 @@ def apply_booking_changes(bookings: DataFrame, payments: DataFrame, changes: Dat
     ch = known.unionByName(unknown)
     paid_before = F.coalesce(F.col("_ps_before") == "paid", F.lit(False))
     conditional = kind.isin("payment_order", "offline_confirmation")
-    ch = ch.withColumn("reject_reason", F.coalesce(
-        F.col("_reason"), F.when(ok & conditional & paid_before, F.lit("already_paid"))))
+    # Assessed once: outcomes, booking fields, new payments and settlements all read it.
+    ch = materialize(ch.withColumn("reject_reason", F.coalesce(
+        F.col("_reason"), F.when(ok & conditional & paid_before, F.lit("already_paid")))), "booking-changes-assessed")
     accepted = ch.filter(F.col("reject_reason").isNull())
     outcomes = ch.select("change_id", "kind", F.col("target_booking").alias("booking_id"), "reject_reason")
 

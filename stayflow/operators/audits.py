@@ -42,7 +42,9 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for child, column, parent in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        keys = tables[parent].select(F.col("id").alias(column)).distinct()
-        orphans = tables[child].filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+        # The same key set per parent, so plans that check several children reuse it.
+        keys = tables[parent].select(F.col("id").alias("_parent_id")).distinct()
+        orphans = (tables[child].filter(F.col(column).isNotNull())
+                   .join(keys, F.col(column) == F.col("_parent_id"), "left_anti"))
         parts.append(_violation(orphans, child, "foreign_key", column, F.col("id"), F.col(column)))
     return reduce(DataFrame.unionByName, parts)

@@ -16,22 +16,31 @@ UNKNOWN_CUSTOMER = "Unknown Customer"
 DEFAULT_GUEST_NAME = "Guest"
 
 
+def _parsed(text) -> Column:
+    """The text as a variant in a list, NULL unless it is strict JSON: brackets around it
+    make anything that follows a complete value an error or a second element."""
+    return F.try_parse_json(F.concat(F.lit("["), col(text), F.lit("]")))
+
+
+def _kind(text, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(_parsed(text), path, "variant"))
+
+
 def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or junk)."""
-    return F.coalesce(F.json_object_keys(col(text)).isNotNull(), F.lit(False))
+    """True when the text is one JSON object (not an array, scalar or junk)."""
+    return F.coalesce(_kind(text, "$[0]").startswith("OBJECT") & _kind(text, "$[1]").isNull(), F.lit(False))
 
 
 def raw_member(text, key: str) -> Column:
-    """The object's member ``key`` as stored (may be ''), NULL when absent or not an object."""
-    text = col(text)
-    return F.when(is_json_object(text), F.get_json_object(text, f"$.{key}"))
+    """The object's text member ``key`` as stored (may be ''), NULL when absent, of another type, or not in an object."""
+    value = F.try_variant_get(_parsed(text), f"$[0].{key}", "string")
+    return F.when(is_json_object(text) & (_kind(text, f"$[0].{key}") == "STRING"), value)
 
 
 def member(text, key: str) -> Column:
-    """The object's member ``key`` when it is a non-empty value, else NULL."""
-    text = col(text)
-    value = F.get_json_object(text, f"$.{key}")
-    return F.when(is_json_object(text) & (value != F.lit("")), value)
+    """The object's member ``key`` when it is non-empty text, else NULL."""
+    value = raw_member(text, key)
+    return F.when(value != F.lit(""), value)
 
 
 def contact_name(text) -> Column:

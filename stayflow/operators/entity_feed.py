@@ -51,9 +51,10 @@ def _insert_reason(target: str) -> Column:
 def _update_reason(target: str) -> Column:
     """Rules of replace, patch and reprice changes that do not depend on the row's state."""
     op = F.col("op")
-    required = {"cottages": ("name", "type", "price", "max_guests"), "packages": ("name", "price_multiplier"),
-                "safari_types": ("name", "price")}[target]
-    replace_missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+    if target == "cottages":
+        replace_missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ("name", "type", "price", "max_guests")])
+    else:  # the same form as for a new row
+        replace_missing = _insert_reason(target).isNotNull()
     patch_nulls = reduce(lambda a, b: a | b, [_names(c) & F.col(c).isNull() for c in ("name", "type", "price",
                                                                                        "max_guests")])
     return first_failure(
@@ -177,7 +178,7 @@ def apply_entity_changes(tables: dict[str, DataFrame], bookings: DataFrame, safa
     first_insert = (rows.filter(creates & F.col("_create_reason").isNull()).groupBy("target", "target_id")
                     .agg(F.min("seq").alias("_ins")))
     rows = rows.join(first_insert, ["target", "target_id"], "left")
-    exists_at = (F.col("_stored").isNotNull() | (F.col("_ins") < F.col("seq")))
+    exists_at = F.col("_stored").isNotNull() | F.coalesce(F.col("_ins") < F.col("seq"), F.lit(False))
 
     # Deletes: the row exists, nothing refers to it; the first accepted one removes it.
     rows = rows.join(_referenced(bookings, safari_bookings, enquiries), ["target", "target_id"], "left")

@@ -51,10 +51,8 @@ ENTITY_EVENTS = {
     ("packages", "insert"): (ADMIN_ROOM, "package-created"),
     ("packages", "delete"): (ADMIN_ROOM, "package-deleted"),
     ("packages", "replace"): (None, "package-updated"),
-    ("packages", "reprice"): (None, "package-updated"),
     ("safari_types", "insert"): (ADMIN_ROOM, "safari-created"),
     ("safari_types", "replace"): (None, "safari-updated"),
-    ("safari_types", "reprice"): (None, "safari-updated"),
 }
 NOTIFICATION_COLUMNS = ("room", "event", "source", "source_id", "booking_id", "payload", "ts")
 

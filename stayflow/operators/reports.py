@@ -288,8 +288,8 @@ def revenue_by_stay_month(bookings: DataFrame, statuses=("confirmed", "completed
 
     Each stay in ``statuses`` with check-out after check-in is expanded only
     into the calendar months it spans (not into nights); a month receives
-    total_amount x (nights in that month) / (nights of the stay), in whole
-    paise rounded half up, and the shares are summed per cottage and month.
+    the stay's revenue up to its end minus that up to its start, each in whole paise
+    rounded half up, so that a stay's parts add up to its total. They are summed per cottage and month.
     """
     stays = bookings.filter(F.col("cottage_id").isNotNull() & F.col("status").isin(*statuses)
                             & (F.col("check_out_date") > F.col("check_in_date"))) \
@@ -300,8 +300,13 @@ def revenue_by_stay_month(bookings: DataFrame, statuses=("confirmed", "completed
     parts = stays.withColumn("month", F.explode(months))
     month_end = F.add_months("month", 1)
     in_month = F.datediff(F.least("check_out_date", month_end), F.greatest("check_in_date", "month"))
-    paise = (F.col("total_amount") * 100).cast("decimal(38,0)") * in_month
-    share = F.round(paise / F.col("_nights").cast("decimal(38,0)"), 0)
+    paise = (F.col("total_amount") * 100).cast("decimal(20,0)")
+
+    def earned(nights):
+        return F.round(paise * nights.cast("decimal(10,0)") / F.col("_nights").cast("decimal(10,0)"), 0)
+
+    until = F.datediff(F.least("check_out_date", month_end), "check_in_date")
+    share = earned(until) - earned(until - in_month)
     return (parts.select("cottage_id", "month", in_month.alias("_n"), share.alias("_paise"))
             .groupBy("cottage_id", "month")
             .agg(F.sum("_n").cast("bigint").alias("nights"),

@@ -8,8 +8,9 @@ m AS (
 p AS (
   SELECT cottage_id, month,
          (least(o, (month + INTERVAL 1 MONTH)::DATE) - greatest(i, month)) AS k,
+         least(o, (month + INTERVAL 1 MONTH)::DATE) - i AS t,
          CAST(total_amount * 100 AS HUGEINT) AS cents, n
   FROM m)
 SELECT cottage_id, month, sum(k)::BIGINT AS nights,
-       (sum((2 * cents * k + n) // (2 * n)) / 100)::DECIMAL(22,2) AS revenue
+       (sum((2 * cents * t + n) // (2 * n) - (2 * cents * (t - k) + n) // (2 * n)) / 100)::DECIMAL(22,2) AS revenue
 FROM p GROUP BY cottage_id, month

@@ -52,7 +52,8 @@ def _schema(spark: SparkSession, table: str):
 def surrogate_key(c) -> F.Column:
     """Integer keys stay as they are; text keys (hex, UUID) map to xxhash64 of the text."""
     text = F.trim(F.col(c).cast("string"))
-    return F.when(text.rlike(r"^-?[0-9]{1,18}$"), text.cast("bigint")).otherwise(F.xxhash64(text))
+    number = F.when(text.rlike(r"^-?[0-9]{1,19}$"), text.try_cast("bigint"))
+    return F.coalesce(number, F.when(text.isNotNull(), F.xxhash64(text)))
 
 
 def as_list(c) -> F.Column:

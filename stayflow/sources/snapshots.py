@@ -103,7 +103,7 @@ class SnapshotStore:
 
     def _commit(self, version: int, manifest: dict) -> None:
         fs, path, jvm = _fs(self.spark, f"{self.root}/{COMMITS}/{version:08d}.json")
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{COMMITS}/.{version:08d}.json.tmp")
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{COMMITS}/.{version:08d}-{uuid.uuid4().hex}.tmp")
         out = fs.create(tmp, False)
         try:
             out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))

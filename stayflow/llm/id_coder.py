@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK_IDS = 8192
+BLOCK_IDS = 4096
 _SLOTS = 12                # bits of a guess table's size
 _ONE = 1 << 12             # weights of a mixture add up to this
 _LEVELS = 4                # standings of a guess, by how often it was right lately
 _GAIN = 8                  # what a seen id adds to its count of 1
-_RECOUNT = {256, 1024, 4096}
+_RECOUNT = {256, 1024}      # ids after which the counts are brought up to date
 _LOW_WORD, _WORD = np.uint64(0xFFFFFFFF), np.uint64(32)
 
 

@@ -69,6 +69,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     importance = 1 - F.col("repeated") / (F.col("n") * F.log("n"))
     noise = (nodes.filter((F.col("n") >= MIN_PAGES) & (importance < LOW_IMPORTANCE))
              .groupBy("host").agg(F.collect_list("node").alias("noise")))
+    noise = materialize(noise, "site-noise")  # mostly small, and of known size: pages then needn't be shuffled
     kept = F.when(F.col("noise").isNull(), F.col("blocks")).otherwise(
         F.filter("blocks", lambda b: ~F.array_contains("noise", F.xxhash64(b["node"]))))
     return (found.join(noise, "host", "left").withColumn("text", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n"))

@@ -1,67 +1,94 @@
 """Arithmetic coding of token ids with adaptive, mixed predictions.
 
 A block's model learns from its own earlier ids only. Two tables guess the next id from the
-last one (order 1) and the last two (order 2); counts of all ids so far give every id a
-chance (order 0). How often guesses of each standing came true sets their weights in the mixture,
-and a range coder narrows its interval to the id's part of it. Many blocks are coded in step,
-one vector operation for all of them.
+last one (order 1) and the last two (order 2); order 0 gives every id a chance by how often its class
+of neighbouring ids came so far. How often guesses of each standing came true sets their weights in the
+mixture, and a range coder narrows its interval to the id's part of it. Thousands of blocks are coded in
+step, one vector operation for all of them, so a block's state is kept small.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BLOCK_IDS = 4096
-_SLOTS = 12                # bits of a guess table's size
+BLOCK_IDS = 2048
+_SLOTS = 10                # bits of a guess table's size
 _ONE = 1 << 12             # weights of a mixture add up to this
-_LEVELS = 4                # standings of a guess, by how often it was right lately
-_GAIN = 8                  # what a seen id adds to its count of 1
-_RECOUNT = {256, 1024}      # ids after which the counts are brought up to date
+_LEAST = 64                # the smallest weight
+_MASS = 1 << 18            # what all seen ids add to the counts, besides 1 for each id of the vocabulary
+_RECOUNTS = {32, 128, 512, 1280}  # ids after which the counts are brought up to date
+_CLASS_BITS = 5            # ids that agree in so many bits after their first one share a class
 _LOW_WORD, _WORD = np.uint64(0xFFFFFFFF), np.uint64(32)
 
 
+def _class_starts(vocabulary: int) -> np.ndarray:
+    """First id of each class, then the vocabulary's size: single small ids, then ever wider ranges."""
+    starts, width = list(range(1 << _CLASS_BITS)), 1
+    while starts[-1] + width < vocabulary:
+        starts += range(starts[-1] + width, 2 * (starts[-1] + width), width)
+        width *= 2
+    return np.array([x for x in starts if x < vocabulary] + [vocabulary])
+
+
 class _Model:
     def __init__(self, blocks: int, vocabulary: int):
-        self.rows = np.arange(blocks)
-        self.vocabulary = vocabulary
-        self.guesses = np.zeros((2, blocks << _SLOTS), np.int32)
-        self.levels = np.zeros((2, blocks << _SLOTS), np.int8)
-        self.weights = np.full((2, blocks * _LEVELS), _ONE // 4, np.int64)
-        self.sums = np.tile(np.arange(vocabulary + 1, dtype=np.int32), (blocks, 1))
-        self.total = vocabulary
+        self.starts = _class_starts(vocabulary)
+        self.widths = np.diff(self.starts)
+        self.classes = len(self.widths)
+        self.class_of = np.repeat(np.arange(self.classes), self.widths)
+        rows = np.arange(blocks)
+        self.slot_rows, self.level_rows, self.class_rows = rows << _SLOTS, rows << 2, rows * (self.classes + 1)
+        self.tables = np.zeros((2, blocks << _SLOTS), np.int32)  # a guess and, in two bits, its standing
+        self.weights = np.full((2, blocks << 2), _ONE // 4, np.int32)
         self.last = self.before = np.zeros(blocks, np.int64)
         self.seen: list[np.ndarray] = []
-        self.steps = 0
+        self.steps, self.counts = 0, np.zeros((blocks, self.classes), np.int64)
+        self._recount()
+
+    def _recount(self) -> None:
+        """Share out the counts: ``each`` for an id of a class, and ``sums`` before each class."""
+        if self.seen:
+            at = self.class_of[np.array(self.seen)] + np.arange(len(self.counts)) * self.classes
+            self.counts += np.bincount(at.ravel(), minlength=self.counts.size).reshape(self.counts.shape)
+            self.seen = []
+        each = 1 + self.counts * (_MASS // max(self.steps, 1)) // self.widths
+        sums = np.zeros((len(each), self.classes + 1), np.int64)
+        np.cumsum(each * self.widths, axis=1, out=sums[:, 1:])
+        self.total = sums[:, -1].copy()
+        self.share = (1 - 2.0 ** -50) / (_ONE * self.total)  # a bit less, so that rounding never exceeds the interval
+        self.sums = sums.ravel().astype(np.int32)
+        self.each = np.pad(each, ((0, 0), (0, 1))).ravel().astype(np.int32)
 
     def predict(self) -> tuple[np.ndarray, ...]:
-        """Both guesses, and the weights of order 2 and 1; the rest of ``_ONE`` is that of order 0."""
-        codes = self.last * 40503, self.last * 40503 + self.before * 30011 + 7
-        self.slots = [(self.rows << _SLOTS) + ((c ^ (c >> 9)) & ((1 << _SLOTS) - 1)) for c in codes]
-        self.kinds = [self.rows * _LEVELS + self.levels[i][s] for i, s in enumerate(self.slots)]
-        self.guessed = [self.guesses[i][s] for i, s in enumerate(self.slots)]
-        second = self.weights[1][self.kinds[1]]
-        first = (_ONE - second) * self.weights[0][self.kinds[0]] >> 12
-        return self.guessed[1], self.guessed[0], second, first
+        """Guesses of order 2 and 1 and their weights; the rest of ``_ONE`` is that of order 0."""
+        code = self.last * 40503
+        self.guessed = []
+        for i, x in enumerate((code, code + self.before * 30011 + 7)):
+            slots = ((x ^ (x >> 9)) & ((1 << _SLOTS) - 1)) + self.slot_rows
+            entry = self.tables[i].take(slots)
+            level = entry & 3
+            kinds = self.level_rows + level
+            self.guessed.append((slots, entry >> 2, level, kinds, self.weights[i].take(kinds)))
+        (_, guess1, _, _, weight1), (_, guess2, _, _, weight2) = self.guessed
+        return guess2, guess1, weight2, (_ONE - weight2) * weight1 >> 12
 
     def update(self, ids: np.ndarray) -> None:
-        for i in range(2):
-            right, kind = self.guessed[i] == ids, self.kinds[i]
-            weight = self.weights[i][kind]
-            self.weights[i][kind] = np.clip(weight + (((right * _ONE) - weight) >> 5), 64, _ONE - 64)
-            level = self.levels[i][self.slots[i]]
-            self.levels[i][self.slots[i]] = np.where(right, np.minimum(level + 1, _LEVELS - 1), 0)
-            self.guesses[i][self.slots[i]] = ids
+        for i, (slots, guess, level, kinds, weight) in enumerate(self.guessed):
+            right = guess == ids
+            self.weights[i][kinds] = weight + ((right * np.int32(_ONE - 2 * _LEAST) + _LEAST - weight) >> 5)
+            self.tables[i][slots] = (ids << 2) + np.minimum(level + 1, 3) * right
         self.before, self.last = self.last, ids
         self.seen.append(ids)
         self.steps += 1
-        if self.steps in _RECOUNT:
-            for row, own in enumerate(np.array(self.seen).T):
-                found, counts = np.unique(own, return_counts=True)
-                steps = np.zeros(self.vocabulary + 1, np.int32)
-                steps[found + 1] = counts * _GAIN
-                self.sums[row] += np.cumsum(steps, dtype=np.int32)
-            self.total += _GAIN * len(self.seen)
-            self.seen = []
+        if self.steps in _RECOUNTS:
+            self._recount()
+
+
+def _quotient(value: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """``value // unit`` for quotients below 2**40, which floats find faster than integer division."""
+    found = (value.astype(np.float64) / unit).astype(np.int64)  # off by one at most
+    rest = (value - found.view(np.uint64) * unit).view(np.int64)
+    return found + (rest >= unit.view(np.int64)) - (rest < 0)
 
 
 def _renew(low: np.ndarray, span: np.ndarray) -> np.ndarray:
@@ -79,19 +106,19 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     model = _Model(blocks, vocabulary)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, np.iinfo(np.uint64).max)
     out, used = np.zeros((blocks, length + 2), "<u4"), np.zeros(blocks, np.int64)
-    for step in range(length):
-        now = ids[:, step].astype(np.int64)
+    for now in np.ascontiguousarray(ids.T):
+        now = now.astype(np.int64)
         guess2, guess1, weight2, weight1 = model.predict()
-        total = model.total
-        begin = model.sums[model.rows, now].astype(np.int64)
-        size = model.sums[model.rows, now + 1] - begin
-        known = weight2 + weight1
-        start, size = known * total + (_ONE - known) * begin, (_ONE - known) * size
+        kind, total, known = model.class_of.take(now), model.total, weight2 + weight1
+        at = model.class_rows + kind
+        each = model.each.take(at)
+        begin = model.sums.take(at) + each * (now - model.starts.take(kind))
+        start, size = known * total + (_ONE - known) * begin, (_ONE - known) * each.astype(np.int64)
         for right, first, weight in ((now == guess1, weight2, weight1), (now == guess2, 0, weight2)):
             start, size = np.where(right, first * total, start), np.where(right, weight * total, size)
-        unit = span // np.uint64(_ONE * total)
-        low += unit * start.astype(np.uint64)
-        span = unit * size.astype(np.uint64)
+        unit = (span * model.share).astype(np.uint64)
+        low += unit * start.view(np.uint64)
+        span = unit * size.view(np.uint64)
         at = _renew(low, span)
         if len(at):
             out[at, used[at]] = low[at] >> _WORD
@@ -99,7 +126,8 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
             low[at] <<= _WORD
             span[at] <<= _WORD
         model.update(now)
-    out[model.rows, used], out[model.rows, used + 1] = low >> _WORD, low & _LOW_WORD
+    rows = np.arange(blocks)
+    out[rows, used], out[rows, used + 1] = low >> _WORD, low & _LOW_WORD
     return [row[:n + 2].tobytes() for row, n in zip(out, used)]
 
 
@@ -112,27 +140,28 @@ def decode_blocks(coded: list[bytes], length: int, vocabulary: int) -> np.ndarra
     model = _Model(blocks, vocabulary)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, np.iinfo(np.uint64).max)
     code, used = words[:, 0] << _WORD | words[:, 1], np.full(blocks, 2)
-    out = np.zeros((length, blocks), np.int64)
-    width = vocabulary + 1
+    out = np.zeros((length, blocks), np.int32)
     for step in range(length):
         guess2, guess1, weight2, weight1 = model.predict()
         total, known = model.total, weight2 + weight1
-        unit = span // np.uint64(_ONE * total)
-        value = np.minimum((code - low) // unit, np.uint64(_ONE * total - 1)).astype(np.int64)
-        now = np.where(value < weight2 * total, guess2, guess1).astype(np.int64)
-        start, size = np.where(value < weight2 * total, 0, weight2 * total), np.where(value < weight2 * total, weight2, weight1) * total
-        rare = np.flatnonzero(value >= known * total)
-        if len(rare):
-            rest = _ONE - known[rare]
-            wanted = (value[rare] - known[rare] * total) // rest
-            flat, base, found = model.sums.ravel(), rare * width, np.zeros(len(rare), np.int64)
-            for bit in reversed(range((vocabulary - 1).bit_length())):
-                trial = np.minimum(found + (1 << bit), vocabulary)
-                found = np.where(flat[base + trial] <= wanted, trial, found)
-            begin = flat[base + found].astype(np.int64)
-            now[rare], start[rare], size[rare] = found, known[rare] * total + rest * begin, rest * (flat[base + found + 1] - begin)
-        low += unit * start.astype(np.uint64)
-        span = unit * size.astype(np.uint64)
+        unit = (span * model.share).astype(np.uint64)
+        value = np.minimum(_quotient(code - low, unit), _ONE * total - 1)
+        rest = _ONE - known
+        wanted = (np.maximum(value - known * total, 0) / rest).astype(np.int64)
+        kind = np.zeros(blocks, np.int64)
+        for bit in reversed(range(model.classes.bit_length())):
+            trial = np.minimum(kind + (1 << bit), model.classes)
+            kind = np.where(model.sums.take(model.class_rows + trial) <= wanted, trial, kind)
+        at = model.class_rows + kind
+        each, before = model.each.take(at).astype(np.int64), model.sums.take(at)
+        place = ((wanted - before) / each).astype(np.int64)
+        now = model.starts.take(kind) + place
+        start, size = known * total + rest * (before + each * place), rest * each
+        for guess, first, weight in ((guess1, weight2, weight1), (guess2, 0, weight2)):
+            right = value < (first + weight) * total
+            now, start, size = np.where(right, guess, now), np.where(right, first * total, start), np.where(right, weight * total, size)
+        low += unit * start.view(np.uint64)
+        span = unit * size.view(np.uint64)
         at = _renew(low, span)
         if len(at):
             code[at] = code[at] << _WORD | words[at, np.minimum(used[at], words.shape[1] - 1)]

@@ -23,7 +23,7 @@ from stayflow.llm.packing import binary_slices, partition_starts
 from stayflow.session import scratch_path
 
 END_ID = 2
-ROW_IDS = 1_500_000   # ids coded together, unless a document is longer
+ROW_IDS = 4_000_000   # ids coded together, unless a document is longer
 FILE_SCHEMA = "part int, place long, vocabulary int, doc_ids array<long>, n_tokens array<long>, checksums array<long>, blocks array<binary>"
 
 

@@ -98,6 +98,41 @@ def insert_catalog(cottages: DataFrame, packages: DataFrame, safari_types: DataF
     })
 
 
+def insert_admin_catalog(cottages: DataFrame, packages: DataFrame, safari_types: DataFrame,
+                         changes: DataFrame) -> ChangeSet:
+    """Add cottages, packages and safaris as the admin form does: nothing but missing values
+    is refused, no price or guest limit is made up, and only status 'active' makes a row active."""
+    target = F.col("target")
+    priced = F.col("name").isNull() | F.col("price").isNull()
+    rows = changes_with(changes, "insert").filter(target.isin(*CATALOG_TABLES)).withColumn("reject_reason", first_failure(
+        (F.col("name").isNull() | ((target != "packages") & priced)
+         | ((target == "cottages") & F.col("max_guests").isNull()), "missing_field")))
+    ok, is_package = F.col("reject_reason").isNull(), target == "packages"
+    rows = rows.withColumns({
+        "type_value": F.when(ok & (target == "cottages"), cottage_slug()),
+        "price": F.when(ok, F.col("price")), "max_guests": F.when(ok & ~is_package, F.col("max_guests")),
+        "price_multiplier": F.when(ok & is_package, F.lit(1)).cast("decimal(3,2)"),
+        "is_active": F.when(ok, F.coalesce(F.col("status") == "active", F.lit(False)))})
+    outcomes = rows.select("change_id", "target", F.col("target_id").alias("new_id"), "type_value", "price", "max_guests",
+                           "price_multiplier", "is_active", "reject_reason")
+    accepted = rows.filter(ok)
+
+    def added(table: str, *columns) -> DataFrame:
+        return accepted.filter(target == table).select(F.col("target_id").alias("id"), "name", "description", "is_active",
+                                                       F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"), *columns)
+
+    listed = lambda c: F.coalesce(c, _empty_list()).alias(c)
+    new = {
+        "cottages": added("cottages", F.col("type_value").alias("type"), F.col("price").alias("base_price"), "max_guests",
+                          listed("amenities"), _empty_list().alias("images")),
+        "packages": added("packages", "type", "price", "price_multiplier", "duration", "includes_safari", "max_safaris"),
+        "safari_types": added("safari_types", "price", "duration", "max_guests", listed("time_slots"),
+                              _empty_list().alias("includes"), _empty_list().alias("highlights")),
+    }
+    stored = {"cottages": cottages, "packages": packages, "safari_types": safari_types}
+    return ChangeSet(outcomes, {name: stored[name].unionByName(new[name], allowMissingColumns=True) for name in new})
+
+
 def insert_missing_cottages(cottages: DataFrame, changes: DataFrame) -> ChangeSet:
     """Idempotent seeding: an inserted cottage is added only when its slug is new
     to the stored table and to every earlier candidate; rerunning adds nothing."""
@@ -136,6 +171,35 @@ def replace_cottages(cottages: DataFrame, changes: DataFrame) -> ChangeSet:
                                 "is_active", "updated_at"), {"cottages": new})
 
 
+def _last_replacements(changes: DataFrame, target: str, table: DataFrame, missing: F.Column) -> DataFrame:
+    """The last full-row update of each row of ``table`` that isn't ``missing`` a required value."""
+    rows = _known(changes_with(changes, "replace", target), table).filter(~missing)
+    return last_by_seq(rows.withColumn("seq", F.struct("seq", "change_id")), "target_id")
+
+
+def replace_packages(packages: DataFrame, changes: DataFrame) -> ChangeSet:
+    """Full-row package updates; one without a name, type or positive multiplier is ignored.
+    Omitted values become NULL, and only status 'active' keeps a package active."""
+    multiplier = F.coalesce("price_multiplier", F.lit(0))
+    last = _last_replacements(changes, "packages", packages, missing_text("name") | missing_text("type") | (multiplier <= 0))
+    copied = ["name", "type", "description", "price_multiplier", "includes_safari", "max_safaris"]
+    new = _replace_rows(packages, last, {c: F.col(f"u.{c}") for c in copied} | {
+        "is_active": F.coalesce(F.col("u.status") == "active", F.lit(False)), "updated_at": F.col("u.ts")})
+    return ChangeSet(new.select("id", *copied, "is_active", "updated_at"), {"packages": new})
+
+
+def replace_safaris(safari_types: DataFrame, changes: DataFrame) -> ChangeSet:
+    """Full-row safari updates; one without a name, price, duration or seat limit is ignored.
+    Omitted lists become empty, and only status 'active' keeps a safari active."""
+    last = _last_replacements(changes, "safari_types", safari_types, missing_text("name") | missing_text("duration")
+                              | missing_number("price") | missing_number("max_guests"))
+    new = _replace_rows(safari_types, last, {c: F.col(f"u.{c}") for c in ("name", "description", "price", "duration", "max_guests")} | {
+        "includes": _empty_list(), "highlights": _empty_list(), "time_slots": F.coalesce(F.col("u.time_slots"), _empty_list()),
+        "is_active": F.coalesce(F.col("u.status") == "active", F.lit(False)), "updated_at": F.col("u.ts")})
+    return ChangeSet(new.select("id", "name", "description", "price", "duration", "max_guests", "includes", "highlights",
+                                "time_slots", "is_active", "updated_at"), {"safari_types": new})
+
+
 def patch_cottages(cottages: DataFrame, changes: DataFrame) -> ChangeSet:
     """Partial updates: each field named in ``set_fields`` takes the value of the
     last valid change naming it, even NULL; other fields keep theirs."""

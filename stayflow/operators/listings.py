@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.dates import as_date, ts_lit
-from stayflow.functions.guests import contact_columns
+from stayflow.functions.guests import contact_columns, raw_member
 from stayflow.functions.text import contains_pattern
 from stayflow.operators.common import rank_within, top_rows
 
@@ -43,6 +43,43 @@ def booking_details(bookings: DataFrame, cottages: DataFrame, packages: DataFram
             .select("id", "booking_reference", "cottage_name", "cottage_type", "package_name", "package_description"))
 
 
+def booking_documents(bookings: DataFrame, cottages: DataFrame, packages: DataFrame, safari_bookings: DataFrame,
+                      safari_types: DataFrame) -> DataFrame:
+    """Each booking of a known cottage as one row with its package and a list of its safari lines."""
+    line = F.struct("id", "safari_name", "price", "duration", "participants", "date", "time_slot")
+    lines = (booking_safaris(safari_bookings, safari_types).groupBy(F.col("booking_id").alias("id"))
+             .agg(F.sort_array(F.collect_list(line)).alias("safaris")))
+    own = ["id", "booking_reference", "check_in_date", "check_out_date", "status", "total_amount"]
+    return (bookings.select(*own, "cottage_id", "package_id").join(_cottage_cols(cottages), "cottage_id")
+            .join(_package_cols(packages, True), "package_id", "left").join(lines, "id", "left")
+            .select(*own, "cottage_name", "cottage_type", "package_name", "package_description",
+                    F.coalesce("safaris", F.array().cast(lines.schema["safaris"].dataType)).alias("safaris")))
+
+
+def guest_history(bookings: DataFrame, users: DataFrame) -> DataFrame:
+    """Bookings, stays, nights and money per guest email, whether or not the guest has an account.
+
+    The email given with the booking counts before that of the account. Surrounding spaces and case don't matter.
+    """
+    tidy = lambda c: F.lower(F.trim(c))
+    given = tidy(raw_member("guest_details", "email"))
+    rows = bookings.select("user_id", "status", "check_in_date", "check_out_date", "total_amount",
+                           F.when(given != "", given).alias("email"))
+    accounts = users.select(F.col("id").alias("user_id"), tidy(F.col("email")).alias("email"))
+    # Only bookings without an email of their own are joined, so missing user ids never meet in one task.
+    rows = rows.filter("email is not null").unionByName(rows.filter("email is null").drop("email").join(accounts, "user_id"))
+    stay = F.col("status").isin("confirmed", "completed")
+    nights = F.greatest(F.datediff("check_out_date", "check_in_date"), F.lit(0))
+    guests = rows.filter("email != ''").groupBy("email").agg(
+        F.count("*").alias("bookings"), F.count_if(stay).alias("stays"),
+        F.coalesce(F.sum(F.when(stay, nights)), F.lit(0)).alias("nights"),
+        F.coalesce(F.sum(F.when(stay, F.col("total_amount"))), F.lit(0)).cast("decimal(22,2)").alias("spent"),
+        F.min(F.when(stay, F.col("check_in_date"))).alias("first_check_in"),
+        F.max(F.when(stay, F.col("check_in_date"))).alias("last_check_in"))
+    known = accounts.select("email", F.lit(True).alias("has_account")).distinct()
+    return guests.join(known, "email", "left").withColumn("has_account", F.coalesce("has_account", F.lit(False)))
+
+
 def booking_safaris(safari_bookings: DataFrame, safari_types: DataFrame) -> DataFrame:
     """Safari lines with the safari's name, current price and duration."""
     st = safari_types.select(F.col("id").alias("safari_type_id"), F.col("name").alias("safari_name"),

@@ -72,6 +72,12 @@ def insert_catalog(spark: SparkSession, path: str, store: str | None = None) ->
                    "insert_catalog", store)
 
 
+def insert_admin_catalog(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    t = Tables(spark, path)
+    return publish(spark, entities.insert_admin_catalog(t.cottages, t.packages, t.safari_types, t.entity_changes),
+                   "insert_admin_catalog", store)
+
+
 def insert_missing_cottages(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
     t = Tables(spark, path)
     return publish(spark, entities.insert_missing_cottages(t.cottages, t.entity_changes), "insert_missing_cottages",
@@ -83,6 +89,16 @@ def replace_cottages(spark: SparkSession, path: str, store: str | None = None) -
     return publish(spark, entities.replace_cottages(t.cottages, t.entity_changes), "replace_cottages", store)
 
 
+def replace_packages(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    t = Tables(spark, path)
+    return publish(spark, entities.replace_packages(t.packages, t.entity_changes), "replace_packages", store)
+
+
+def replace_safaris(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    t = Tables(spark, path)
+    return publish(spark, entities.replace_safaris(t.safari_types, t.entity_changes), "replace_safaris", store)
+
+
 def patch_cottages(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
     t = Tables(spark, path)
     return publish(spark, entities.patch_cottages(t.cottages, t.entity_changes), "patch_cottages", store)

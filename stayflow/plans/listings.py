@@ -17,6 +17,16 @@ def booking_details(spark: SparkSession, path: str) -> DataFrame:
     return listings.booking_details(t.bookings, t.cottages, t.packages)
 
 
+def booking_documents(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return listings.booking_documents(t.bookings, t.cottages, t.packages, t.safari_bookings, t.safari_types)
+
+
+def guest_history(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return listings.guest_history(t.bookings, t.users)
+
+
 def booking_safaris(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return listings.booking_safaris(t.safari_bookings, t.safari_types)

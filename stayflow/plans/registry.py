@@ -15,6 +15,7 @@ QUERIES = {
     "package_popularity": reports.package_popularity,
     "booking_stats": reports.booking_stats,
     "payment_stats": reports.payment_stats,
+    "booking_funnel": reports.booking_funnel,
     "daily_payment_revenue": reports.daily_payment_revenue,
     "safari_enquiry_counts": reports.safari_enquiry_counts,
     "safari_summary": reports.safari_summary,
@@ -34,6 +35,8 @@ QUERIES = {
     "lookup_active_packages": catalog.lookup_active_packages,
     "guest_contacts": listings.guest_contacts,
     "booking_details": listings.booking_details,
+    "booking_documents": listings.booking_documents,
+    "guest_history": listings.guest_history,
     "booking_safaris": listings.booking_safaris,
     "booking_payments": listings.booking_payments,
     "recent_user_bookings": listings.recent_user_bookings,
@@ -66,8 +69,11 @@ QUERIES = {
     "fail_payments": changes.fail_payments,
     "confirm_offline": changes.confirm_offline,
     "insert_catalog": changes.insert_catalog,
+    "insert_admin_catalog": changes.insert_admin_catalog,
     "insert_missing_cottages": changes.insert_missing_cottages,
     "replace_cottages": changes.replace_cottages,
+    "replace_packages": changes.replace_packages,
+    "replace_safaris": changes.replace_safaris,
     "patch_cottages": changes.patch_cottages,
     "update_profiles": changes.update_profiles,
     "set_user_roles": changes.set_user_roles,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayflow.operators import reports
+from stayflow.operators import reports, visits
 from stayflow.plans import AS_OF, LOOKBACK_DAYS, REVENUE_MONTHS
 from stayflow.sources import Tables
 
@@ -90,3 +90,7 @@ def approx_stay_length_percentiles(spark: SparkSession, path: str) -> DataFrame:
 
 def revenue_by_stay_month(spark: SparkSession, path: str) -> DataFrame:
     return reports.revenue_by_stay_month(Tables(spark, path).bookings)
+
+
+def booking_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return visits.booking_funnel(Tables(spark, path).request_log)

@@ -48,10 +48,6 @@ def ts_lit(value) -> Column:
     return F.lit(as_timestamp(value)).cast("timestamp_ntz")
 
 
-def date_lit(value) -> Column:
-    return F.lit(as_date(value))
-
-
 def long_date(d) -> Column:
     """'2 January 2024': day without padding, English month name, year."""
     return F.date_format(col(d), "d MMMM yyyy")

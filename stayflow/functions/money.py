@@ -10,11 +10,6 @@ from stayflow.functions.predicates import col
 RUPEE = "₹"
 
 
-def round_half_up(x, scale: int = 0) -> Column:
-    """Round halves away from zero on exact decimals (``round`` is HALF_UP)."""
-    return F.round(col(x), scale)
-
-
 def indian_grouping(amount) -> Column:
     """Rupee text with Indian digit grouping: 12345678 -> '₹1,23,45,678'.
 
@@ -30,9 +25,3 @@ def indian_grouping(amount) -> Column:
     body = F.when(fraction == F.lit(""), grouped).otherwise(F.concat(grouped, F.lit("."), fraction))
     return F.when(col(amount).isNotNull(),
                   F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), F.lit(RUPEE), body))
-
-
-def to_double_ratio(numerator, denominator) -> Column:
-    """numerator / denominator as a double, NULL when the denominator is 0 or NULL."""
-    d = col(denominator)
-    return F.when(d != F.lit(0), col(numerator).cast("double") / d.cast("double"))

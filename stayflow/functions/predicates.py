@@ -30,12 +30,6 @@ def missing_number(c) -> Column:
     return c.isNull() | (c == F.lit(0))
 
 
-def blank_to_null(c) -> Column:
-    """'' becomes NULL so that ``coalesce`` falls through to a default."""
-    c = col(c)
-    return F.when(c != F.lit(""), c)
-
-
 def is_blocking(status) -> Column:
     """A booking in one of the statuses that reserve the cottage (exact text)."""
     return col(status).isin(*BLOCKING_STATUSES)

@@ -78,7 +78,7 @@ def booking_change_notifications(changes: DataFrame, outcomes: DataFrame, bookin
                         F.col("total_amount").alias("_total"))
     rows = applied.join(b, "booking_id", "left")
     kind = F.col("kind")
-    message = (F.when(kind == "status", F.format_string("Your booking %s has been %s", F.col("_ref"), F.col("status")))
+    message = (F.when(kind == "status", F.format_string("Booking %s is now %s", F.col("_ref"), F.col("status")))
                .when(kind == "payment_status", F.format_string("Payment for booking %s is %s", F.col("_ref"),
                                                                 F.col("payment_status"))))
     payload = F.to_json(F.struct(F.col("_ref").alias("booking_reference"), kind.alias("kind"),

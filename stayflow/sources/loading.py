@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayflow.session import materialize
 from stayflow.sources.schemas import RESERVATION_TABLES, REQUIRED_COLUMNS
 from stayflow.sources.snapshots import SnapshotStore
 from stayflow.sources.tables import read_table
@@ -53,21 +54,24 @@ def load_reservation_tables(spark: SparkSession, source: str, store_root: str, f
     store = SnapshotStore(spark, store_root)
     tables, quarantine = {}, []
     for name in RESERVATION_TABLES:
-        flagged = first_broken_rule(read_table(spark, source, name, fmt), name)
+        flagged = materialize(first_broken_rule(read_table(spark, source, name, fmt), name), name)
         tables[name] = flagged.filter(F.col("_rule").isNull()).drop("_rule")
         quarantine.append(flagged.filter(F.col("_rule").isNotNull())
                           .select(F.lit(name).alias("table_name"), F.col("_rule").alias("rule"),
                                   F.to_json(F.struct(*[c for c in flagged.columns if c != "_rule"])).alias("row")))
     tables["_quarantine"] = reduce(DataFrame.unionByName, quarantine)
     version = store.publish(tables)
-    kept = reduce(DataFrame.unionByName, [
-        store.read(name, version).agg(F.count(F.lit(1)).alias("rows_kept")).select(F.lit(name).alias("table_name"),
-                                                                                 "rows_kept")
-        for name in RESERVATION_TABLES])
+
+    def counts(name_of_count: str, read) -> DataFrame:
+        return reduce(DataFrame.unionByName, [read(name).agg(F.count(F.lit(1)).alias(name_of_count))
+                                              .withColumn("table_name", F.lit(name)) for name in RESERVATION_TABLES])
+
+    # Counted at the source, so that a row lost on the way shows.
+    found = counts("rows_read", lambda name: read_table(spark, source, name, fmt))
+    kept = counts("rows_kept", lambda name: store.read(name, version))
     bad = store.read("_quarantine", version).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    return (kept.join(bad, "table_name", "left")
-            .select("table_name", (F.col("rows_kept") + F.coalesce("rows_quarantined", F.lit(0))).alias("rows_read"),
-                    "rows_kept", F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined")))
+    return (found.join(kept, "table_name").join(bad, "table_name", "left")
+            .select("table_name", "rows_read", "rows_kept", F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined")))
 
 
 def publish_snapshot(spark: SparkSession, bookings: DataFrame, store_root: str) -> DataFrame:

@@ -92,10 +92,9 @@ class SnapshotStore:
         locations = dict(previous["tables"]) if carry_over else {}
         for name, df in tables.items():
             target = f"{self.root}/{name}/_v{version:08d}-{token}"
-            writer = df.write.format(self.fmt).mode("errorifexists")
-            cols = (partition_by or {}).get(name)
-            if cols:
-                writer = writer.partitionBy(*cols)
+            cols = (partition_by or {}).get(name, [])
+            # A task then writes few folders, and a folder with very many rows is split over tasks.
+            writer = (df.hint("rebalance", *cols) if cols else df).write.format(self.fmt).mode("errorifexists").partitionBy(*cols)
             writer.save(target)
             locations[name] = target
         self._commit(version, {**(meta or {}), "version": version, "tables": locations})

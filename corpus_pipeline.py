@@ -28,8 +28,8 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return ngram_join.drop_near_duplicates(docs).select(docs.columns)
+    """Keep one document of each group whose sets of 5 words in a row overlap by 80%."""
+    return ngram_join.drop_near_duplicates(docs, ngram=5, threshold=80).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

@@ -18,3 +18,10 @@ def test_stages_keep_columns_and_only_filter(spark, sf0001):
         assert docs.columns == first or name == "packing"
         ids = left
     assert docs.columns[:2] == ["doc_id", "start"]
+
+
+def test_extended_and_partly_rewritten_copies_go(spark):
+    words = [f"w{i}" for i in range(500)]
+    texts = [words, words + [f"more{i}" for i in range(100)], words[:200] + [f"new{i}" for i in range(45)] + words[245:], words[:350] + [f"other{i}" for i in range(150)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()} == {0, 3}

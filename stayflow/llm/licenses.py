@@ -66,7 +66,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """Report licence notices in documents (``doc_id``, ``text``).
 
     A phrase counts wherever its words stand in a row, over line ends too. A line matches a template if
-    it holds ``containment`` of its distinct words. Returns a row a document: ``doc_id``, ``n_words``,
+    it holds ``containment`` of its distinct words. So that wrapped notices match, too, paragraphs of several
+    lines are also searched in overlapping runs of words, twice as long as the longest template. Returns a row a document: ``doc_id``, ``n_words``,
     ``n_base`` (places of phrases), ``first_word`` and ``last_word`` (smallest and largest start of one, in words
     from 0; else null), ``base_labels`` (of phrases), ``labels`` (of templates, too; both sorted, comma-joined) and
     ``score`` (1 with a phrase, else the best containment that counts, else 0). A null text is empty. Each row
@@ -74,18 +75,24 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """
     spark = docs.sparkSession
     rows = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, label string, text string")
-    rows = rows.select("template", "label", F.array_distinct(F.split(F.trim(_spaced(F.col("text"))), " ")).alias("wanted"))
+    rows = rows.select("template", "label", F.split(F.trim(_spaced(F.col("text"))), " ").alias("words"))
+    longest = rows.agg(F.max(F.size("words"))).first()[0] or 1
+    rows = rows.select("template", "label", F.array_distinct("words").alias("wanted"))
     vocabulary = F.lit(sorted({w for r in rows.select("wanted").collect() for w in r.wanted}))
     need = F.ceil(F.size("wanted") * F.lit(containment)).cast("int")
     least = rows.agg(F.min(need)).first()[0] or 1
 
-    # One pass over the texts: phrases, and per line the words that any template has.
+    # One pass over the texts: phrases, and per line or run of words those that any template has.
     text = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), _spaced(F.coalesce("text", F.lit("")), "\n").alias("text"))
     flat = F.trim(F.regexp_replace("text", "[ \n]+", " "))
     spaced = F.when(flat == "", "").otherwise(F.concat(F.lit(" "), F.replace(flat, F.lit(" "), F.lit("  ")), F.lit(" ")))
     text = text.select("row", "doc_id", "text", spaced.alias("words"))
     long_enough = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= 2 * least - 1)
-    blocks = F.filter(F.transform(long_enough, lambda line: F.array_intersect(F.split(line, " "), vocabulary)), lambda b: F.size(b) >= least)
+    paragraphs = F.filter(F.split("text", "\n ?(?:\n ?)+"), lambda p: F.trim(p).contains("\n"))
+    runs = F.flatten(F.transform(F.transform(paragraphs, lambda p: F.split(p, "[ \n]+")), lambda words: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.ceil(F.size(words) / longest).cast("int") - 2, F.lit(0))), lambda i: F.slice(words, i * longest + 1, 2 * longest))))
+    blocks = F.concat(F.transform(long_enough, lambda line: F.split(line, " ")), runs)
+    blocks = F.filter(F.transform(blocks, lambda words: F.array_intersect(words, vocabulary)), lambda b: F.size(b) >= least)
     scanned = materialize(text.select("row", "doc_id", F.struct(*[c.alias(k) for k, c in phrase_places(F.col("words"), phrases).items()]).alias("base"),
                                       blocks.alias("blocks")), "license-blocks")
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 from stayflow.llm.licenses import PHRASES, TEMPLATES, scan_licenses
 
@@ -18,10 +19,15 @@ def brute_force(text):
         places += at
         base |= {label} if at else set()
     best, labels = 0.0, set(base)
-    for line in (text or "").split("\n"):
+    blocks, longest = [words_of(line) for line in (text or "").split("\n")], max(len(words_of(t)) for _, t in TEMPLATES)
+    for paragraph in re.split(r"\n[^\S\n]*(?:\n[^\S\n]*)+", text or ""):
+        if "\n" in paragraph.strip(" "):  # wrapped: also runs of words over line ends
+            run = re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in paragraph))
+            blocks += [run[i:i + 2 * longest] for i in range(0, max(len(run) - longest, 1), longest)]
+    for block in blocks:
         for label, template in TEMPLATES:
             wanted = set(words_of(template))
-            share = len(wanted & set(words_of(line))) / len(wanted)
+            share = len(wanted & set(block)) / len(wanted)
             if share >= 0.8:
                 labels.add(label)
                 best = max(best, share)
@@ -39,3 +45,15 @@ def test_reports_equal_brute_force(spark):
     found = {r.doc_id: tuple(r)[1:] for r in scan_licenses(docs).collect()}
     assert found == {i: brute_force(t) for i, t in enumerate(texts)}
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_wrapped_notices(spark):
+    rows = []
+    for label, template in TEMPLATES:
+        for width in (12, 40, 75):
+            for before in ("", "Some words come before. " * 7):
+                lines = textwrap.wrap(f"{before}{template} and so on, until the end of it.", width)
+                rows.append((len(rows), "Copyright (c) the authors\n\n" + "\n".join(f" * {line}" for line in lines), label))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    found = {r.doc_id: r.labels.split(",") for r in scan_licenses(docs).collect()}
+    assert [(i, label) for i, _, label in rows if label not in found[i]] == []

@@ -2,8 +2,8 @@
 
 The element trees of a host's pages are merged: blocks in the same place and style are one node.
 A node's content importance is the entropy of its texts over the pages: what repeats on every page
-says nothing. Its presentation importance tells whether its elements hold an article, or
-menus, notices, forms and the like. Branches of low importance are removed from every page.
+says nothing. Equal pages count once, and only texts that many pages share are removed. Its presentation importance tells whether its elements hold an article, or
+menus, notices, forms and the like.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from stayflow.llm.html_blocks import Block, text_blocks
 from stayflow.session import materialize
 
 LOW_IMPORTANCE = 0.1   # share of the entropy that texts new on every page would have
+COMMON_TEXT = 0.1      # share of a node's texts that one must make up to be removed there
 MIN_PAGES = 5          # pages a node must be on before its texts are judged
 SIDE_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "button", "dialog", "fieldset", "head"}
 MAIN_ELEMENTS = {"article", "main"}
@@ -62,16 +63,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     found = materialize(pages.select("page_id", "url", "html").mapInArrow(
         _pages, "page_id long, url string, blocks array<struct<node:string,text:string>>")
         .withColumn("host", F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))), "page-blocks")
-    # Per host and node, only counts of distinct texts are shuffled, summed up beforehand.
-    texts = (found.filter("host != ''").select("host", F.explode("blocks").alias("b"))
-             .groupBy("host", F.xxhash64("b.node").alias("node"), F.xxhash64("b.text").alias("text")).count())
+    # Only hashes are shuffled; equal pages of a host are one.
+    hashes = F.array_distinct(F.transform("blocks", lambda b: F.struct(F.xxhash64(b["node"]).alias("node"), F.xxhash64(b["node"], b["text"]).alias("text"))))
+    distinct = found.filter("host != ''").groupBy("host", F.xxhash64("blocks").alias("page")).agg(F.first(hashes).alias("blocks"))
+    texts = distinct.select("host", F.explode("blocks").alias("b")).groupBy("host", "b.node", "b.text").count()
+    # A node has few texts that make up such a share of it, so these lists stay short.
     nodes = texts.groupBy("host", "node").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.log("count")).alias("repeated"))
     importance = 1 - F.col("repeated") / (F.col("n") * F.log("n"))
-    noise = (nodes.filter((F.col("n") >= MIN_PAGES) & (importance < LOW_IMPORTANCE))
-             .groupBy("host").agg(F.collect_list("node").alias("noise")))
+    noise = (texts.join(nodes.filter((F.col("n") >= MIN_PAGES) & (importance < LOW_IMPORTANCE)), ["host", "node"])
+             .filter((F.col("count") > 1) & (F.col("count") >= COMMON_TEXT * F.col("n"))).groupBy("host").agg(F.collect_list("text").alias("noise")))
     noise = materialize(noise, "site-noise")  # mostly small, and of known size: pages then needn't be shuffled
     kept = F.when(F.col("noise").isNull(), F.col("blocks")).otherwise(
-        F.filter("blocks", lambda b: ~F.array_contains("noise", F.xxhash64(b["node"]))))
+        F.filter("blocks", lambda b: ~F.array_contains("noise", F.xxhash64(b["node"], b["text"]))))
     return (found.join(noise, "host", "left").withColumn("text", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
 

@@ -27,6 +27,14 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_do_not_cost_article_text(spark):
+    page = lambda i: f"<article><h1>Title {i}</h1><p>Text {i}</p><div>Call us now</div></article>"
+    rows = [(i, "http://a.example/p", page(max(i, 300))) for i in range(320)] + [(400 + i, "http://b.example/p", page(1)) for i in range(6)]
+    out = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(out[i] == f"Title {max(i, 300)}\n\nText {max(i, 300)}" for i in range(320))
+    assert all(out[400 + i] == "Title 1\n\nText 1\n\nCall us now" for i in range(6))
+
+
 def test_archive_records(spark):
     def response(name, http, body, **more):
         headers = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:{name}>", "WARC-Target-URI": f"http://{name}/", "WARC-Date": "2026-01-01T00:00:00Z", **more}

@@ -23,21 +23,26 @@ COMMON_TEXT = 0.1      # share of a node's texts that one must make up to be rem
 MIN_PAGES = 5          # pages a node must be on before its texts are judged
 SIDE_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "button", "dialog", "fieldset", "head"}
 MAIN_ELEMENTS = {"article", "main"}
+#: Whole names of a class, id or role, alone or with usual first and last parts: 'site-footer' and 'comments-area', but not 'has-sidebar' or 'tag-search'.
 SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|navigation|navbar|nav|menu|breadcrumbs?|sidebar|complementary|footer|masthead|contentinfo|cookies?|"
-    r"consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|share|sharing|social|related|recommended|login|search)(?=$|[\s_-])")
+    r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|header|footer|cookie|social|post|user)[_-])?"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|navigation|navbar|nav|menu|breadcrumbs?|sidebar|complementary|footer|masthead|contentinfo|cookies?|"
+    r"consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|share|sharing|social|related|recommended|login|search)"
+    r"(?:[_-](?:area|bar|box|banner|notice|list|links|items?|menu|nav|buttons?|icons?|form|posts|articles|signup|widget|left|right|top|bottom|\d+))*(?=$|\s)")
 
 
 def shown_as_article(blocks: list[Block]) -> list[bool]:
     """Which blocks the presentation marks as main text.
 
     Where a page has an article element, only what lies in it counts; elsewhere all but
-    menus, and lists of links.
+    menus, and lists of links. Names say nothing about the outermost article or main element and
+    what is around it, as themes put words on layout and topics there.
     """
     kinds = [[x.split(" ", 1) for x in b.path] for b in blocks]
-    inside = [any(k[0] in MAIN_ELEMENTS for k in path) for path in kinds]
-    side = [any(k[0] in SIDE_ELEMENTS or k[0] == "header" and not within or k[0] not in ("html", "body") and len(k) > 1 and SIDE_NAMES.search(k[1]) for k in path)
-            for path, within in zip(kinds, inside)]
+    first = [next((i for i, k in enumerate(path) if k[0] in MAIN_ELEMENTS), -1) for path in kinds]
+    inside = [i >= 0 for i in first]
+    side = [any(k[0] in SIDE_ELEMENTS or k[0] == "header" and not within or i > start and k[0] not in ("html", "body") and len(k) > 1 and SIDE_NAMES.search(k[1])
+                for i, k in enumerate(path)) for path, within, start in zip(kinds, inside, first)]
     has_main = any(i and not s for i, s in zip(inside, side))
     return [not s and (i if has_main else b.linked < 0.8 * len(b.text)) for b, i, s in zip(blocks, inside, side)]
 

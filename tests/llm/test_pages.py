@@ -3,7 +3,7 @@
 import zlib
 
 from stayflow.llm.html_blocks import text_blocks
-from stayflow.llm.site_style import extract_main_text
+from stayflow.llm.site_style import extract_main_text, shown_as_article
 from stayflow.llm.warc import build_record, derive_records, digest, field, split_headers
 
 
@@ -35,6 +35,18 @@ def test_copies_do_not_cost_article_text(spark):
     assert all(out[400 + i] == "Title 1\n\nText 1\n\nCall us now" for i in range(6))
 
 
+def test_names_of_layouts_and_topics_hide_nothing():
+    def shown(page):
+        blocks = text_blocks(page)
+        return [b.text for b, main in zip(blocks, shown_as_article(blocks)) if main]
+
+    for page in ("<div class='layout has-sidebar'><article><p>Text</article></div>", "<main class='site-main no-sidebar'><p>Text</main>",
+                 "<article class='post category-social tag-search'><p>Text</article>", "<div class='sidebar'><main class='search'><p>Text</main></div>",
+                 "<div class='layout has-sidebar'><p>Text</div>", "<main><article class='tag-search'><p>Text</article></main>"):
+        assert shown(page + "<div class='site-footer'>Imprint</div>") == ["Text"], page
+    assert shown("<main><p>Text<div id='comments' class='comments-area'><article class='comment'>First!</article></div></main>") == ["Text"]
+
+
 def test_archive_records(spark):
     def response(name, http, body, **more):
         headers = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:{name}>", "WARC-Target-URI": f"http://{name}/", "WARC-Date": "2026-01-01T00:00:00Z", **more}

@@ -73,10 +73,10 @@ def last_value_before(df: DataFrame, key: str, order: str, value: Column, name:
 
 
 def rank_within(df: DataFrame, order: list[Column], key: str | None = None, name: str = "position",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, kind: str = "int") -> DataFrame:
     """``df`` plus ``name``: the 1-based rank of each row in ``order`` among rows
     with the same ``key`` (all rows when ``key`` is None). Ties must be broken
-    by ``order`` itself.
+    by ``order`` itself. ``kind`` is the rank's type.
 
     A window over ``key`` would sort a busy key (or, without a key, the whole
     table) in one task. Rows are range-partitioned on (key, order) instead, so
@@ -97,4 +97,4 @@ def rank_within(df: DataFrame, order: list[Column], key: str | None = None, name
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (ranked.join(offsets, [*keys, "_part"])
-            .select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name)))
+            .select(*df.columns, (F.col("_local") + F.col("_offset")).cast(kind).alias(name)))

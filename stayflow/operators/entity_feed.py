@@ -133,6 +133,11 @@ def _setters(target: str) -> dict[str, list[tuple[tuple[str, ...] | Column, Colu
     }
 
 
+def setter_value(target: str, field: str) -> Column:
+    """What a change sets ``field`` to, as a struct of one value ``v``; NULL if it leaves it alone."""
+    return _setter_value(_setters(target)[field])
+
+
 def _setter_value(rules) -> Column:
     out = None
     for cond, value in rules:
@@ -142,7 +147,8 @@ def _setter_value(rules) -> Column:
     return out
 
 
-def _referenced(bookings: DataFrame, safari_bookings: DataFrame, enquiries: DataFrame) -> DataFrame:
+def stored_references(bookings: DataFrame, safari_bookings: DataFrame, enquiries: DataFrame) -> DataFrame:
+    """``target``, ``target_id`` of every row that stored rows refer to, with ``since`` before all changes."""
     return (bookings.filter(F.col("cottage_id").isNotNull())
             .select(F.lit("cottages").alias("target"), F.col("cottage_id").alias("target_id"))
             .unionByName(bookings.filter(F.col("package_id").isNotNull())
@@ -150,27 +156,36 @@ def _referenced(bookings: DataFrame, safari_bookings: DataFrame, enquiries: Data
             .unionByName(safari_bookings.select(F.lit("safari_types").alias("target"),
                                                 F.col("safari_type_id").alias("target_id")))
             .unionByName(enquiries.select(F.lit("safari_types").alias("target"), F.col("safari_id").alias("target_id")))
-            .distinct().withColumn("_ref", F.lit(True)))
+            .distinct().withColumn("since", F.lit(-1).cast("bigint")))
 
 
-def apply_entity_changes(tables: dict[str, DataFrame], bookings: DataFrame, safari_bookings: DataFrame,
-                         enquiries: DataFrame, changes: DataFrame) -> ChangeSet:
-    """Outcome per change and the new cottages, packages, safari_types and users."""
+def feed_rows(tables: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
+    """Each distinct change with whether its row is stored and, for sign-ups, their outcome."""
     rows = distinct_by(changes, "change_id").filter(F.col("target").isin(*TABLES))
     stored_ids = reduce(DataFrame.unionByName, [
         tables[t].select(F.lit(t).alias("target"), F.col("id").alias("target_id"), F.lit(True).alias("_stored"))
         for t in TABLES])
     rows = rows.join(stored_ids, ["target", "target_id"], "left")
+    signups = register_users(tables["users"], changes).outcomes.select("change_id", F.col("reject_reason").alias("_reg"))
+    # The feed is far smaller than the tables; materialising it here keeps the
+    # later per-table plans short.
+    return materialize(rows.join(signups, "change_id", "left"), "entity-feed")
+
+
+def _role_rule() -> Column:
+    return F.when((F.col("op") == "set_role") & ~F.coalesce(F.col("role").isin(*ROLES), F.lit(False)),
+                  F.lit("invalid_value"))
+
 
+def assess_changes(rows: DataFrame, references: DataFrame) -> DataFrame:
+    """``rows`` (see :func:`feed_rows`) with ``reject_reason`` and the ``seq`` of the
+    accepted insert (``_ins``) and delete (``_del``) of the row each change names.
+
+    A row can't be deleted after the ``since`` of a reference to it."""
     # Inserts and registrations: their own rules, a new id, and the first one per id wins.
     catalogue_insert = (F.col("op") == "insert") & (F.col("target") != "users")
     insert_rule = F.coalesce(*[F.when(F.col("target") == t, _insert_reason(t)) for t in
                                ("cottages", "packages", "safari_types")])
-    signups = register_users(tables["users"], changes).outcomes.select("change_id", F.col("reject_reason").alias("_reg"))
-    rows = rows.join(signups, "change_id", "left")
-    # The feed is far smaller than the tables; materialising it here keeps the
-    # later per-table plans short.
-    rows = materialize(rows, "entity-feed")
     creates = catalogue_insert | ((F.col("op") == "register") & (F.col("target") == "users"))
     create_reason = F.coalesce(F.when(catalogue_insert, insert_rule), F.when(F.col("op") == "register", F.col("_reg")),
                                F.when(F.col("_stored").isNotNull(), F.lit("duplicate")))
@@ -181,9 +196,10 @@ def apply_entity_changes(tables: dict[str, DataFrame], bookings: DataFrame, safa
     exists_at = F.col("_stored").isNotNull() | F.coalesce(F.col("_ins") < F.col("seq"), F.lit(False))
 
     # Deletes: the row exists, nothing refers to it; the first accepted one removes it.
-    rows = rows.join(_referenced(bookings, safari_bookings, enquiries), ["target", "target_id"], "left")
+    first_reference = references.groupBy("target", "target_id").agg(F.min("since").alias("_ref"))
+    rows = rows.join(first_reference, ["target", "target_id"], "left")
     is_delete = (F.col("op") == "delete") & (F.col("target") != "users")
-    delete_reason = first_failure((~exists_at, "not_found"), (F.col("_ref").isNotNull(), "in_use"))
+    delete_reason = first_failure((~exists_at, "not_found"), (F.col("_ref") < F.col("seq"), "in_use"))
     first_delete = (rows.filter(is_delete & delete_reason.isNull()).groupBy("target", "target_id")
                     .agg(F.min("seq").alias("_del")))
     rows = rows.join(first_delete, ["target", "target_id"], "left")
@@ -195,20 +211,30 @@ def apply_entity_changes(tables: dict[str, DataFrame], bookings: DataFrame, safa
     short = lambda c: F.col(c).isNotNull() & (F.length(F.trim(F.col(c))) < 2)
     profile_rule = F.when((F.col("op") == "patch") & (F.col("target") == "users")
                           & (short("first_name") | short("last_name")), F.lit("invalid_value"))
-    role_rule = F.when((F.col("op") == "set_role") & ~F.coalesce(F.col("role").isin(*ROLES), F.lit(False)),
-                       F.lit("invalid_value"))
-    other_reason = F.coalesce(update_rule, profile_rule, role_rule,
+    other_reason = F.coalesce(update_rule, profile_rule, _role_rule(),
                               F.when(~alive | (F.col("seq") == F.col("_del")), F.lit("not_found")))
     reason = (F.when(creates, F.coalesce(F.col("_create_reason"),
                                          F.when(F.col("seq") != F.col("_ins"), F.lit("duplicate"))))
               .when(is_delete, F.when(F.col("seq") == F.col("_del"), F.lit(None).cast("string"))
-                    .otherwise(F.coalesce(delete_reason, F.lit("not_found"))))
+                    .when(F.col("seq") > F.col("_del"), F.lit("not_found"))
+                    .otherwise(delete_reason))
               .otherwise(other_reason))
-    assessed = materialize(rows.withColumn("reject_reason", reason), "entity-feed-assessed")
+    return materialize(rows.withColumn("reject_reason", reason), "entity-feed-assessed")
+
+
+def apply_entity_changes(tables: dict[str, DataFrame], bookings: DataFrame, safari_bookings: DataFrame,
+                         enquiries: DataFrame, changes: DataFrame) -> ChangeSet:
+    """Outcome per change and the new cottages, packages, safari_types and users."""
+    return changed_tables(tables, assess_changes(feed_rows(tables, changes),
+                                                 stored_references(bookings, safari_bookings, enquiries)))
+
+
+def changed_tables(tables: dict[str, DataFrame], assessed: DataFrame) -> ChangeSet:
+    """Outcome per assessed change and the tables after all accepted ones."""
     first_insert = assessed.select("target", "target_id", "_ins").filter(F.col("_ins").isNotNull()).distinct()
     first_delete = assessed.select("target", "target_id", "_del").filter(F.col("_del").isNotNull()).distinct()
     # A set_role change also addresses the users holding its email (stored or registered before it).
-    by_email = assessed.filter((F.col("op") == "set_role") & F.col("email").isNotNull() & role_rule.isNull())
+    by_email = assessed.filter((F.col("op") == "set_role") & F.col("email").isNotNull() & _role_rule().isNull())
     holders = (tables["users"].select(F.col("id").alias("_uid"), F.col("email").alias("_em"),
                                       F.lit(None).cast("bigint").alias("_since"))
                .unionByName(assessed.filter((F.col("op") == "register") & F.col("reject_reason").isNull())

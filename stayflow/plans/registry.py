@@ -49,6 +49,7 @@ QUERIES = {
     "confirmation_payloads": listings.confirmation_payloads,
     "booking_conflicts": availability.booking_conflicts,
     "check_availability": availability.check_availability,
+    "alternative_cottages": availability.alternative_cottages,
     "booking_calendar": availability.booking_calendar,
     "double_booked_stays": availability.double_booked_stays,
     "occupied_nights_by_month": availability.occupied_nights_by_month,
@@ -92,6 +93,7 @@ QUERIES = {
     "client_request_counts": streams.client_request_counts,
     "apply_booking_changes": streams.apply_booking_changes,
     "apply_entity_changes": feeds.apply_entity_changes,
+    "replay_all_feeds": feeds.replay_all_feeds,
     "route_notifications": feeds.route_notifications,
     "revenue_by_stay_month": reports.revenue_by_stay_month,
 }

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.sources.csv_files import read_csv_table
 from stayflow.sources.schemas import SCHEMAS
 
 
@@ -19,15 +20,15 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     """Read one table with its declared schema (never inferred).
 
     Parquet is the default; JSON and CSV folders written with the same layout
-    read the same way. Filters and projections applied afterwards are pushed
+    read the same way (lists in CSV: see :mod:`stayflow.sources.csv_files`). Filters and projections applied afterwards are pushed
     into the scan by the optimizer. The session is set to UTC and ANSI mode,
     which every job relies on.
     """
     from stayflow.session import configure
     configure(spark)
-    reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        return read_csv_table(spark, table_path(path, name, fmt), SCHEMAS[name], options)
+    reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(table_path(path, name, fmt))

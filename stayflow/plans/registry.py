@@ -87,6 +87,7 @@ QUERIES = {
     "constraint_violations": sources.constraint_violations,
     "load_reservation_tables": sources.load_reservation_tables,
     "publish_snapshot": sources.publish_snapshot,
+    "conform_legacy_tables": sources.conform_legacy_tables,
     "ingest_change_feeds": streams.ingest_change_feeds,
     "stream_availability_checks": streams.stream_availability_checks,
     "rate_limit_breaches": streams.rate_limit_breaches,

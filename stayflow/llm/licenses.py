@@ -20,20 +20,20 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Usual wordings of notices, with the label each stands for.
+#: Usual wordings of notices: the label each stands for, its text, words that the notice must hold, and words that make it another one.
 TEMPLATES = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("mit", "Released under the MIT License."),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "", ""),
+    ("mit", "Released under the MIT License.", "mit", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache", ""),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3.", "gnu general", "lesser affero"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu", "lesser affero"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "", ""),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "commons attribution", "noncommercial sharealike noderivatives"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0.", "by nc", "sa nd"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0.", "by sa", "nc"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work", "waived", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla", ""),
 ]
 
 
@@ -61,12 +61,12 @@ def phrase_places(words: Column, phrases: dict[str, str]) -> dict[str, Column]:
     return {"n_words": total, "places": F.array_compact(F.array(*found))}
 
 
-def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
+def scan_licenses(docs: DataFrame, templates: list[tuple[str, str, str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
                   containment: float = CONTAINMENT) -> DataFrame:
     """Report licence notices in documents (``doc_id``, ``text``).
 
     A phrase counts wherever its words stand in a row, over line ends too. A line matches a template if
-    it holds ``containment`` of its distinct words. So that wrapped notices match, too, paragraphs of several
+    it holds ``containment`` of its distinct words, all that the template must hold and none that make it another licence. So that wrapped notices match, too, paragraphs of several
     lines are also searched in overlapping runs of words, twice as long as the longest template. Returns a row a document: ``doc_id``, ``n_words``,
     ``n_base`` (places of phrases), ``first_word`` and ``last_word`` (smallest and largest start of one, in words
     from 0; else null), ``base_labels`` (of phrases), ``labels`` (of templates, too; both sorted, comma-joined) and
@@ -74,11 +74,12 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     of a repeated ``doc_id`` is reported by itself. Other columns are ignored.
     """
     spark = docs.sparkSession
-    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, label string, text string")
-    rows = rows.select("template", "label", F.split(F.trim(_spaced(F.col("text"))), " ").alias("words"))
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, label string, text string, must string, never string")
+    named = lambda name: F.filter(F.split(name, " "), lambda word: word != "").alias(name)
+    rows = rows.select("template", "label", F.split(F.trim(_spaced(F.col("text"))), " ").alias("words"), named("must"), named("never"))
     longest = rows.agg(F.max(F.size("words"))).first()[0] or 1
-    rows = rows.select("template", "label", F.array_distinct("words").alias("wanted"))
-    vocabulary = F.lit(sorted({w for r in rows.select("wanted").collect() for w in r.wanted}))
+    rows = rows.select("template", "label", F.array_distinct("words").alias("wanted"), "must", "never")
+    vocabulary = F.lit(sorted({w for r in rows.collect() for w in (*r.wanted, *r.never)}))
     need = F.ceil(F.size("wanted") * F.lit(containment)).cast("int")
     least = rows.agg(F.min(need)).first()[0] or 1
 
@@ -98,14 +99,15 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     blocks = scanned.select("row", F.posexplode("blocks").alias("block", "held"))
     common = blocks.select(F.explode("held").alias("word")).groupBy("word").count()
-    ordered = (rows.select("template", "label", need.alias("need"), F.explode("wanted").alias("word")).join(common, "word", "left")
-               .groupBy("template", "label", "need").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word"))).alias("sorted"))
-               .select("template", "label", "need", F.col("sorted.word").alias("wanted")))
+    ordered = (rows.select("template", "label", "must", "never", need.alias("need"), F.explode("wanted").alias("word")).join(common, "word", "left")
+               .groupBy("template", "label", "must", "never", "need").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word"))).alias("sorted"))
+               .select("template", "label", "must", "never", "need", F.col("sorted.word").alias("wanted")))
     prefix = (ordered.select("*", F.posexplode("wanted").alias("at", "word")).filter(F.col("at") <= F.size("wanted") - F.col("need"))
-              .groupBy("word").agg(F.collect_list(F.struct("template", "label", "need", "wanted", "at")).alias("templates")))
+              .groupBy("word").agg(F.collect_list(F.struct("template", "label", "must", "never", "need", "wanted", "at")).alias("templates")))
     held = blocks.select("row", "held", F.explode("held").alias("word")).join(F.broadcast(prefix), "word")  # a row for each template's rare words
     match = (held.select("row", "held", F.explode("templates").alias("t"))
              .filter((F.size("held") >= F.col("t.need")) & (F.size("t.wanted") - F.col("t.at") >= F.col("t.need")))
+             .filter((F.size(F.array_except("t.must", "held")) == 0) & ~F.arrays_overlap("t.never", "held"))
              .select("row", "t.label", "t.need", (F.size(F.array_intersect("held", "t.wanted"))).alias("common"), F.size("t.wanted").alias("size"))
              .filter("common >= need"))
     match = match.groupBy("row").agg(F.collect_set("label").alias("found"), F.max(F.col("common") / F.col("size")).alias("best"))

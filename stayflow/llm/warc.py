@@ -38,6 +38,18 @@ def build_record(headers: Headers, block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
+def inflated(data: bytes) -> bytes:
+    """All parts of a compressed body; there may be several, one after another."""
+    parts = []
+    while data:
+        part = zlib.decompressobj(47)
+        parts.append(part.decompress(data))
+        if not part.eof:
+            raise ValueError("compressed body is cut off")
+        data = part.unused_data.lstrip(b"\0")
+    return b"".join(parts)
+
+
 def decoded_payload(headers: Headers, body: bytes) -> bytes:
     """The body without its transfer and content encodings."""
     if "chunked" in field(headers, "Transfer-Encoding").lower():
@@ -46,8 +58,12 @@ def decoded_payload(headers: Headers, body: bytes) -> bytes:
             parts.append(line[2][:size])
             rest = line[2][size + 2:]
         body = b"".join(parts)
-    coding = field(headers, "Content-Encoding").lower()
-    return zlib.decompress(body, 47) if coding in ("gzip", "x-gzip", "deflate") else body
+    for coding in reversed(field(headers, "Content-Encoding").lower().split(",")):
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            body = inflated(body)
+        elif coding.strip() not in ("", "identity"):
+            raise ValueError(f"unknown content encoding: {coding.strip()}")
+    return body
 
 
 def plain_text(kind: str, payload: bytes) -> str | None:
@@ -89,7 +105,10 @@ def derive(record: bytes) -> list[tuple]:
         kept.append(("source-payload-digest-valid", str(given == own).lower()))
     kept += [(f"source-header-{k}", v) for k, v in fields]
     add("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in kept).encode())
-    text = plain_text(field(fields, "Content-Type"), decoded_payload(fields, body))
+    try:
+        text = plain_text(field(fields, "Content-Type"), decoded_payload(fields, body))
+    except (ValueError, zlib.error) as error:
+        return [*out, (None, source, "conversion", uri, None, str(error))]
     if text is not None:
         add("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace"))
     return out
@@ -118,7 +137,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     gives equal records. Written one after another, the values of ``record`` are a valid WARC file.
 
     Returns ``record_id``, ``refers_to``, ``warc_type``, ``target_uri``, ``record`` and ``problem``. A null or damaged record
-    gives one row with only ``problem`` set; records of other types give none; repeated ones repeat. Other columns
+    gives one row with only ``problem`` set; a response whose body can't be decoded keeps its metadata record, and a row with
+    ``problem`` takes the place of the conversion; records of other types give none; repeated ones repeat. Other columns
     are ignored.
     """
     return records.select("record").mapInArrow(_derived, RECORD_SCHEMA)

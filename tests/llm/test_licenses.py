@@ -19,13 +19,15 @@ def brute_force(text):
         places += at
         base |= {label} if at else set()
     best, labels = 0.0, set(base)
-    blocks, longest = [words_of(line) for line in (text or "").split("\n")], max(len(words_of(t)) for _, t in TEMPLATES)
+    blocks, longest = [words_of(line) for line in (text or "").split("\n")], max(len(words_of(t)) for _, t, _, _ in TEMPLATES)
     for paragraph in re.split(r"\n[^\S\n]*(?:\n[^\S\n]*)+", text or ""):
         if "\n" in paragraph.strip(" "):  # wrapped: also runs of words over line ends
             run = re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in paragraph))
             blocks += [run[i:i + 2 * longest] for i in range(0, max(len(run) - longest, 1), longest)]
     for block in blocks:
-        for label, template in TEMPLATES:
+        for label, template, must, never in TEMPLATES:
+            if not set(must.split()) <= set(block) or set(never.split()) & set(block):
+                continue
             wanted = set(words_of(template))
             share = len(wanted & set(block)) / len(wanted)
             if share >= 0.8:
@@ -37,7 +39,7 @@ def brute_force(text):
 def test_reports_equal_brute_force(spark):
     rng = random.Random(5)
     texts = [None, "", "\n", "MIT License MIT license, mit-license", "CC\nBY", "cc bye", "xmit license", "Apache License", "gnu gnu general public license!", "é cc by é", "ccby"]
-    pool = [*PHRASES, *[t for _, t in TEMPLATES], "some words", "under the license", "é", "\n", "\n\n"]
+    pool = [*PHRASES, *[t for _, t, _, _ in TEMPLATES], "some words", "under the license", "é", "\n", "\n\n"]
     for _ in range(150):
         words = " ".join(rng.choice(pool) for _ in range(rng.randrange(6))).split(" ")
         texts.append(" ".join(w for w in words if rng.random() < 0.93))
@@ -49,7 +51,7 @@ def test_reports_equal_brute_force(spark):
 
 def test_wrapped_notices(spark):
     rows = []
-    for label, template in TEMPLATES:
+    for label, template, _, _ in TEMPLATES:
         for width in (12, 40, 75):
             for before in ("", "Some words come before. " * 7):
                 lines = textwrap.wrap(f"{before}{template} and so on, until the end of it.", width)
@@ -57,3 +59,15 @@ def test_wrapped_notices(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
     found = {r.doc_id: r.labels.split(",") for r in scan_licenses(docs).collect()}
     assert [(i, label) for i, _, label in rows if label not in found[i]] == []
+
+
+def test_each_notice_has_its_own_label_only(spark):
+    notices = {"Licensed under CC BY 4.0.": "cc-by", "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc", "Licensed under CC BY-SA 4.0.": "cc-by,cc-by-sa",
+               "This Source Code Form is subject to the terms of the Mozilla Public License, Version 2.0": "mpl", "Licensed under the Mozilla Public License, Version 2.0": "",
+               "Licensed under the GNU General Public License, Version 2.0": "gpl", "Licensed under the Apache License, Version 2.0": "apache",
+               "Released under the BSD license.": "", "Released under the MIT license.": "mit",
+               "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "",
+               "This work is licensed under the GNU Lesser General Public License, version 3.": ""}
+    found = {r.text: r.labels for r in scan_licenses(spark.createDataFrame([(i, t) for i, t in enumerate(notices)], "doc_id long, text string"))
+             .join(spark.createDataFrame([(i, t) for i, t in enumerate(notices)], "doc_id long, text string"), "doc_id").collect()}
+    assert found == notices

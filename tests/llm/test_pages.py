@@ -1,10 +1,11 @@
 """Main texts and archive records of small pages made up for the test."""
 
+import gzip
 import zlib
 
 from stayflow.llm.html_blocks import text_blocks
 from stayflow.llm.site_style import extract_main_text, shown_as_article
-from stayflow.llm.warc import build_record, derive_records, digest, field, split_headers
+from stayflow.llm.warc import build_record, derive, derive_records, digest, field, split_headers
 
 
 def test_blocks_decode_and_join():
@@ -13,6 +14,13 @@ def test_blocks_decode_and_join():
     assert text_blocks("") == [] and text_blocks("<p") == [] and [b.text for b in text_blocks("plain")] == ["plain"]
 
 
+def test_stray_quotes_hide_no_text():
+    shown = lambda page: [b.text for b in text_blocks(page)]
+    assert shown("""<p class="a"">Hello</p><p class="b"">World</p>""") == ["Hello", "World"]
+    assert shown("<p title=it's>One</p><p>Two</p><p title=it's>Three") == ["One", "Two", "Three"]
+    assert shown("""<p title = "a > b" id='c>d'>One<p "x>Two<p title="open>Three""") == ["One", "Two", "Three"]
+
+
 def test_main_text(spark):
     def page(i):
         return (f"<body><nav><a>Menu {i}</a></nav><div class='site-notice'>Hi {i}</div><article><h1>Title {i}</h1><p>Text\n {i} &eacute;</p><div class='x'>Call us now</div>"
@@ -47,6 +55,21 @@ def test_names_of_layouts_and_topics_hide_nothing():
     assert shown("<main><p>Text<div id='comments' class='comments-area'><article class='comment'>First!</article></div></main>") == ["Text"]
 
 
+def test_compressed_bodies():
+    def derived(encoding, body):
+        http = f"HTTP/1.1 200 OK\r\nContent-Encoding: {encoding}\r\n\r\n".encode() + body
+        rows = derive(build_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:a>")], http))
+        assert rows[0][2] == "metadata" and rows[0][5] is None and len(rows) == 2
+        return rows[1][5] or split_headers(rows[1][4])[2].decode().strip()
+
+    two_parts = gzip.compress(b"<p>first") + gzip.compress(b" second")
+    assert derived("gzip", two_parts) == "first second"
+    assert derived("deflate, gzip", gzip.compress(zlib.compress(b"<p>twice"))) == "twice"
+    assert derived("identity", b"<p>plain") == "plain"
+    assert derived("br", b"\x0b\x02\x80<p>x\x03") == "unknown content encoding: br"
+    assert derived("gzip", two_parts[:-12]) == "compressed body is cut off"
+
+
 def test_archive_records(spark):
     def response(name, http, body, **more):
         headers = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:{name}>", "WARC-Target-URI": f"http://{name}/", "WARC-Date": "2026-01-01T00:00:00Z", **more}

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-MAX_WORDS = 600_000  # words whose ids a worker remembers, about 120 MB
+MAX_WORDS = 300_000  # words whose ids a worker remembers, about 60 MB
 #: Byte-level vocabularies spell a byte as its Latin-1 character; those without a glyph follow from U+0100 on.
 _WITHOUT_GLYPH = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(_WITHOUT_GLYPH)}
@@ -106,6 +106,6 @@ def word_encoder(definition: str) -> WordEncoder:
     return _encoder[1]
 
 
-def small_batches(batch: pa.RecordBatch, rows: int = 2000):
+def small_batches(batch: pa.RecordBatch, rows: int = 500):
     """Cut a batch so that the ids of one piece stay small."""
     return [batch.slice(i, rows) for i in range(0, batch.num_rows, rows)]

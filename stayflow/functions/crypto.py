@@ -1,37 +1,28 @@
-"""Keyed hashes computed with built-in SQL functions.
+"""Keyed hashes of text columns.
 
-Spark has ``sha2`` but no HMAC. HMAC-SHA256 (RFC 2104) is
-``H((K xor opad) || H((K xor ipad) || m))`` with the key zero-padded to the
-64-byte block, so it needs only two ``sha2`` calls over binary concatenations.
-The padded key halves are literals in the plan; keep real secrets out of plan
-text and logs by supplying the key from a secret store at submit time.
+The hash is a vectorised Python function that carries the key inside its code,
+so neither the key nor anything derived from it stands in a plan, in
+``explain()`` or in logs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import hmac
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stayflow.functions.predicates import col
 
-BLOCK_SIZE = 64  # SHA-256 block size in bytes
 
+def hmac_sha256_hex(key: str | bytes, message) -> Column:
+    """Lower-case hex HMAC-SHA256 of the UTF-8 text ``message`` under ``key``; NULL for NULL."""
+    secret = key.encode("utf-8") if isinstance(key, str) else key
 
-def _padded_keys(key: bytes) -> tuple[bytes, bytes]:
-    if len(key) > BLOCK_SIZE:
-        key = hashlib.sha256(key).digest()
-    key = key.ljust(BLOCK_SIZE, b"\x00")
-    inner = bytes(b ^ 0x36 for b in key)
-    outer = bytes(b ^ 0x5C for b in key)
-    return inner, outer
-
+    @F.pandas_udf("string")
+    def keyed_hash(messages: pd.Series) -> pd.Series:
+        return messages.map(lambda text: hmac.new(secret, text.encode("utf-8"), hashlib.sha256).hexdigest(), na_action="ignore")
 
-def hmac_sha256_hex(key: str | bytes, message) -> Column:
-    """Lower-case hex HMAC-SHA256 of the UTF-8 text ``message`` under ``key``."""
-    if isinstance(key, str):
-        key = key.encode("utf-8")
-    inner_key, outer_key = _padded_keys(key)
-    inner = F.sha2(F.concat(F.lit(bytearray(inner_key)), F.encode(col(message), "UTF-8")), 256)
-    return F.sha2(F.concat(F.lit(bytearray(outer_key)), F.unhex(inner)), 256)
+    return keyed_hash(col(message))

@@ -88,3 +88,11 @@ def test_settle_payments_marks_bookings(spark, sf001):
     assert new.count() == len(accepted_refs)
     assert new.filter((F.col("status") != "confirmed") | (F.col("payment_status") != "paid")
                       | (F.col("payment_method") != "razorpay")).count() == 0
+
+
+def test_plans_show_nothing_of_the_key(spark, sf001):
+    plan = changes.verify_payment_signatures(Tables(spark, sf001).booking_changes, KEY)._jdf.queryExecution().toString()
+    padded = KEY.encode().ljust(64, b"\0")
+    for secret in (padded, bytes(b ^ 0x36 for b in padded), bytes(b ^ 0x5C for b in padded)):
+        assert secret[:18].hex() not in plan.lower() and secret[:18].decode("latin-1") not in plan
+    assert "keyed_hash" in plan

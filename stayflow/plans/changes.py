@@ -1,8 +1,8 @@
-"""Change jobs over the stored tables: each applies a feed, publishes the
-changed tables as one new snapshot version, and returns its outcomes.
+"""Change jobs over the stored tables: each applies a feed, writes the changed
+tables and its outcomes to one new folder, and returns the outcomes.
 
-``store`` is the root of the versioned tables. When it is not given, a fresh
-folder under the session's ``spark.checkpoint.dir`` is used.
+``store`` is that folder, which must not hold these tables yet. When it is not
+given, a fresh one under the session's ``spark.checkpoint.dir`` is used.
 """
 
 from __future__ import annotations
@@ -14,13 +14,20 @@ from stayflow.operators.changes import ChangeSet
 from stayflow.plans import SIGNING_KEY
 from stayflow.session import scratch_path
 from stayflow.sources import Tables
-from stayflow.sources.snapshots import SnapshotStore
+from stayflow.sources.snapshots import read_snapshot, write_snapshot
 
 
 def publish(spark: SparkSession, result: ChangeSet, name: str, store: str | None = None) -> DataFrame:
-    """Write the changed tables as one version, then hand back the outcomes."""
-    SnapshotStore(spark, store or scratch_path(spark, name)).publish(result.tables)
-    return result.outcomes
+    """Write the changed tables, then the outcomes as ``<name>_outcomes``, which are read back.
+
+    With the outcomes written, the folder is complete, and other jobs can read
+    them instead of applying the changes again.
+    """
+    folder = store or scratch_path(spark, name)
+    for table, rows in result.tables.items():
+        write_snapshot(rows, f"{folder}/{table}")
+    write_snapshot(result.outcomes, f"{folder}/{name}_outcomes")
+    return read_snapshot(spark, f"{folder}/{name}_outcomes")
 
 
 def set_booking_status(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:

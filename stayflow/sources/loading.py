@@ -2,8 +2,8 @@
 
 Each table is read with its declared schema. Rows that break a required
 column or key rule are quarantined (all copies of a repeated key); the rest
-are written unchanged. The snapshot is published only after every table and
-the quarantine are written.
+are written unchanged. The quarantine is written last: a snapshot is complete
+once that table is.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stayflow.session import materialize
 from stayflow.sources.schemas import RESERVATION_TABLES, REQUIRED_COLUMNS
-from stayflow.sources.snapshots import SnapshotStore
+from stayflow.sources.snapshots import read_snapshot, write_snapshot
 from stayflow.sources.tables import read_table
 
 # Columns whose values must be unique for a row to be loaded, per table.
@@ -48,19 +48,17 @@ def first_broken_rule(df: DataFrame, name: str) -> DataFrame:
     return flagged.withColumn("_rule", rule).select(*df.columns, "_rule")
 
 
-def load_reservation_tables(spark: SparkSession, source: str, store_root: str, fmt: str = "parquet") -> DataFrame:
-    """Load the eight tables into a new snapshot version and report per table
+def load_reservation_tables(spark: SparkSession, source: str, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Load the eight tables into the new folder ``folder`` and report per table
     how many rows were read, kept and quarantined."""
-    store = SnapshotStore(spark, store_root)
-    tables, quarantine = {}, []
+    quarantine = []
     for name in RESERVATION_TABLES:
         flagged = materialize(first_broken_rule(read_table(spark, source, name, fmt), name), name)
-        tables[name] = flagged.filter(F.col("_rule").isNull()).drop("_rule")
+        write_snapshot(flagged.filter(F.col("_rule").isNull()).drop("_rule"), f"{folder}/{name}")
         quarantine.append(flagged.filter(F.col("_rule").isNotNull())
                           .select(F.lit(name).alias("table_name"), F.col("_rule").alias("rule"),
                                   F.to_json(F.struct(*[c for c in flagged.columns if c != "_rule"])).alias("row")))
-    tables["_quarantine"] = reduce(DataFrame.unionByName, quarantine)
-    version = store.publish(tables)
+    write_snapshot(reduce(DataFrame.unionByName, quarantine), f"{folder}/quarantine")
 
     def counts(name_of_count: str, read) -> DataFrame:
         return reduce(DataFrame.unionByName, [read(name).agg(F.count(F.lit(1)).alias(name_of_count))
@@ -68,15 +66,13 @@ def load_reservation_tables(spark: SparkSession, source: str, store_root: str, f
 
     # Counted at the source, so that a row lost on the way shows.
     found = counts("rows_read", lambda name: read_table(spark, source, name, fmt))
-    kept = counts("rows_kept", lambda name: store.read(name, version))
-    bad = store.read("_quarantine", version).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+    kept = counts("rows_kept", lambda name: read_snapshot(spark, f"{folder}/{name}"))
+    bad = read_snapshot(spark, f"{folder}/quarantine").groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     return (found.join(kept, "table_name").join(bad, "table_name", "left")
             .select("table_name", "rows_read", "rows_kept", F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined")))
 
 
-def publish_snapshot(spark: SparkSession, bookings: DataFrame, store_root: str) -> DataFrame:
-    """Write bookings as a new version partitioned by creation month and read it back."""
-    store = SnapshotStore(spark, store_root)
-    partitioned = bookings.withColumn("created_month", F.date_format("created_at", "yyyy-MM"))
-    version = store.publish({"bookings": partitioned}, partition_by={"bookings": ["created_month"]})
-    return store.read("bookings", version)
+def publish_snapshot(spark: SparkSession, bookings: DataFrame, path: str) -> DataFrame:
+    """Write bookings to the new folder ``path``, partitioned by creation month, and read them back."""
+    write_snapshot(bookings.withColumn("created_month", F.date_format("created_at", "yyyy-MM")), path, partition_by=["created_month"])
+    return read_snapshot(spark, path, bookings.columns)

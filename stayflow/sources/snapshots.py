@@ -1,112 +1,24 @@
-"""Atomically published table versions without a transactional table format.
-
-Layout under a store root::
-
-    <root>/<table>/_v<version>-<token>/...   data files of one table in one version
-    <root>/_commits/<version>.json           commit marker, written last
-
-A version becomes visible only when its commit marker exists; the marker
-lists every table of the version and the folder holding it, so a reader sees
-either the previous version or the complete new one, and a crashed writer
-leaves only unreferenced folders. Data folders are never overwritten. One
-writer per store is assumed.
-"""
+"""Tables written to folders of their own, for readers to move on to once they are complete."""
 
 from __future__ import annotations
 
-import json
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayflow.sources.schemas import SCHEMAS
-
-COMMITS = "_commits"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-class SnapshotStore:
-    """Versioned tables under ``root``; see the module notes for the layout."""
-
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.fmt = fmt
-
-    # -- reading -----------------------------------------------------------
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
-        fs, path, jvm = _fs(self.spark, f"{self.root}/{COMMITS}")
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.endswith(".json") and name[:-5].isdigit():
-                out.append(int(name[:-5]))
-        return sorted(out)
-
-    def manifest(self, version: int | None = None) -> dict:
-        """The commit marker of ``version`` (default: the latest)."""
-        versions = self.versions()
-        if not versions:
-            return {"version": 0, "tables": {}}
-        version = versions[-1] if version is None else version
-        fs, path, jvm = _fs(self.spark, f"{self.root}/{COMMITS}/{version:08d}.json")
-        stream = fs.open(path)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = "".join(iter(lambda: reader.readLine(), None))
-        finally:
-            stream.close()
-        return json.loads(text)
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """Table ``name`` as of a committed version (default: the latest)."""
-        tables = self.manifest(version)["tables"]
-        if name not in tables:
-            raise KeyError(f"table {name!r} is not in version {version}")
-        df = self.spark.read.format(self.fmt).load(tables[name])
-        if name in SCHEMAS:
-            # Declared column order; helper partition columns are dropped.
-            declared = self.spark.createDataFrame([], SCHEMAS[name]).columns
-            df = df.select(*declared)
-        return df
+def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as a new version of a table, or as an export, to ``path``.
 
-    # -- writing -----------------------------------------------------------
-    def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
-                carry_over: bool = True, meta: dict | None = None) -> int:
-        """Write ``tables`` as one new version and publish it.
+    ``path`` must not exist yet, so a version that is being read stays as it is. Spark adds
+    ``_SUCCESS`` after all other files; a folder without it is incomplete. Rows are gathered by the
+    partition columns first, so that a task writes few folders, and a folder with very many rows is
+    split over tasks.
+    """
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.format(fmt).mode("errorifexists").partitionBy(*partition_by).save(path)
 
-        Tables of the previous version not named here are carried over by
-        reference (``carry_over``), so a version always lists the whole set.
-        """
-        previous = self.manifest()
-        version = int(previous["version"]) + 1
-        token = uuid.uuid4().hex[:12]
-        locations = dict(previous["tables"]) if carry_over else {}
-        for name, df in tables.items():
-            target = f"{self.root}/{name}/_v{version:08d}-{token}"
-            cols = (partition_by or {}).get(name, [])
-            # A task then writes few folders, and a folder with very many rows is split over tasks.
-            writer = (df.hint("rebalance", *cols) if cols else df).write.format(self.fmt).mode("errorifexists").partitionBy(*cols)
-            writer.save(target)
-            locations[name] = target
-        self._commit(version, {**(meta or {}), "version": version, "tables": locations})
-        return version
 
-    def _commit(self, version: int, manifest: dict) -> None:
-        fs, path, jvm = _fs(self.spark, f"{self.root}/{COMMITS}/{version:08d}.json")
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{COMMITS}/.{version:08d}-{uuid.uuid4().hex}.tmp")
-        out = fs.create(tmp, False)
-        try:
-            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
-        if not fs.rename(tmp, path):
-            raise RuntimeError(f"version {version} of {self.root} was published by another writer")
+def read_snapshot(spark: SparkSession, path: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A table written as Parquet by :func:`write_snapshot`, with ``columns`` only."""
+    return spark.read.parquet(path).select(*columns)

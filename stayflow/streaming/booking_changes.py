@@ -1,10 +1,9 @@
 """Bookings and payments kept current from the booking-change feed as a stream.
 
-Each micro-batch is applied, in ``seq`` order within the batch, to the latest
-published snapshot; changes that arrive in a later batch apply later whatever
-their ``seq``. The new bookings and payments are published together as one
-version whose manifest records the batch id, so a replayed batch is skipped.
-Change ids seen in earlier batches are dropped against streaming state.
+The stream appends each distinct change once to a history, and rewrites no
+table. Current bookings and payments are the stored ones with the whole history
+applied in ``seq`` order, so they are the same however the feed is split into
+files, and a change that arrives late still applies at its place.
 """
 
 from __future__ import annotations
@@ -12,23 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.operators.booking_changes import apply_booking_changes
-from stayflow.sources.snapshots import SnapshotStore
-from stayflow.streaming.common import distinct_by_key, read_feed_stream, run_stream
+from stayflow.operators.changes import ChangeSet
+from stayflow.sources.schemas import SCHEMAS
+from stayflow.streaming.common import append_stream, distinct_by_key, read_feed_stream
 
 
-def keep_bookings_current(spark: SparkSession, source: str, bookings: DataFrame, payments: DataFrame, root: str,
-                          checkpoint: str, key: str, max_files_per_trigger: int | None = None) -> SnapshotStore:
-    store = SnapshotStore(spark, f"{root}/snapshot")
+def record_booking_changes(spark: SparkSession, source: str, history: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> None:
+    """Append the changes that arrived since the last run to the table at ``history``."""
+    changes = distinct_by_key(read_feed_stream(spark, source, "booking_changes", max_files_per_trigger), "change_id")
+    append_stream(changes, history, checkpoint, name="booking_changes")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        manifest = store.manifest()
-        if manifest.get("batch_id", -1) >= batch_id:
-            return
-        current_b = store.read("bookings") if manifest["tables"] else bookings
-        current_p = store.read("payments") if manifest["tables"] else payments
-        result = apply_booking_changes(current_b, current_p, batch, key)
-        store.publish(result.tables, meta={"batch_id": batch_id})
 
-    changes = distinct_by_key(read_feed_stream(spark, source, "booking_changes", max_files_per_trigger), "change_id")
-    run_stream(changes, handle, checkpoint, name="booking_changes")
-    return store
+def current_bookings(spark: SparkSession, bookings: DataFrame, payments: DataFrame, history: str, key: str) -> ChangeSet:
+    """Outcomes of all changes recorded so far, and the bookings and payments after them."""
+    return apply_booking_changes(bookings, payments, spark.read.schema(SCHEMAS["booking_changes"]).parquet(history), key)

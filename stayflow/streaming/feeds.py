@@ -2,50 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.sources.schemas import FEED_KEYS
-from stayflow.streaming.common import (
-    BATCH_COLUMN, distinct_by_key, read_batches, read_feed_stream, run_stream, write_batch,
-)
+from stayflow.sources.schemas import FEED_KEYS, SCHEMAS
+from stayflow.streaming.common import append_stream, distinct_by_key, read_feed_stream
+
+
+def _row_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.RecordBatch.from_pydict({"rows_read": pa.array([sum(b.num_rows for b in batches)], pa.int64())})
 
 
 def ingest_change_feeds(spark: SparkSession, source: str, root: str, checkpoint_root: str,
                         feeds=tuple(FEED_KEYS), max_files_per_trigger: int | None = None) -> None:
     """Run (until all available input is consumed) two streams per feed: one
     appends each distinct change once to ``<root>/<feed>`` (repeated ids are
-    dropped against streaming state), one records how many rows each
-    micro-batch read, repeats included."""
+    dropped against streaming state), one records how many rows its tasks
+    read, repeats included."""
     for name in feeds:
         key = FEED_KEYS[name]
-        table_root, metrics_root = f"{root}/{name}", f"{root}/_metrics/{name}"
         distinct = distinct_by_key(read_feed_stream(spark, source, name, max_files_per_trigger), key)
-        run_stream(distinct, lambda batch, batch_id, r=table_root: write_batch(batch, r, batch_id),
-                   f"{checkpoint_root}/{name}", name=f"ingest_{name}")
-        counted = read_feed_stream(spark, source, name, max_files_per_trigger)
-        run_stream(counted, lambda batch, batch_id, r=metrics_root: write_batch(
-            batch.agg(F.count(F.lit(1)).alias("rows_read")), r, batch_id),
-            f"{checkpoint_root}/{name}-read", name=f"read_{name}")
+        append_stream(distinct, f"{root}/{name}", f"{checkpoint_root}/{name}", name=f"ingest_{name}")
+        counted = read_feed_stream(spark, source, name, max_files_per_trigger).select(key).mapInArrow(_row_counts, "rows_read long")
+        append_stream(counted, f"{root}/_metrics/{name}", f"{checkpoint_root}/{name}-read", name=f"read_{name}")
 
 
 def ingested(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The de-duplicated table of one feed, without the batch column."""
-    df = read_batches(spark, f"{root}/{name}")
-    return df.drop(BATCH_COLUMN) if df is not None else None
+    """The de-duplicated table of one feed."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}")
 
 
 def ingestion_report(spark: SparkSession, root: str, feeds=tuple(FEED_KEYS)) -> DataFrame:
     """Per feed: rows read (repeats included) and distinct rows written."""
-    parts = []
-    for name in feeds:
-        parts.append(read_batches(spark, f"{root}/_metrics/{name}")
-                     .select(F.lit(name).alias("feed"), F.col("rows_read").cast("bigint"),
-                             F.lit(0).cast("bigint").alias("rows_written")))
-        parts.append(read_batches(spark, f"{root}/{name}")
-                     .select(F.lit(name).alias("feed"), F.lit(0).cast("bigint").alias("rows_read"),
-                             F.lit(1).cast("bigint").alias("rows_written")))
-    return (reduce(DataFrame.unionByName, parts).groupBy("feed")
-            .agg(F.sum("rows_read").alias("rows_read"), F.sum("rows_written").alias("rows_written")))
+    def total(name: str) -> DataFrame:
+        read = spark.read.schema("rows_read long").parquet(f"{root}/_metrics/{name}").agg(F.coalesce(F.sum("rows_read"), F.lit(0)).alias("rows_read"))
+        written = ingested(spark, root, name).agg(F.count(F.lit(1)).alias("rows_written"))
+        return read.join(written, F.lit(True)).select(F.lit(name).alias("feed"), "rows_read", "rows_written")  # a row each
+
+    return reduce(DataFrame.unionByName, [total(name) for name in feeds])

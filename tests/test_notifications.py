@@ -68,3 +68,23 @@ def test_confirmation_messages(spark):
     assert sorted(tuple(r) for r in found.collect()) == [
         ("A", "m@x.test", "Mira K", "Hut", "2 January 2024", "31 December 2024", "₹1,23,45,678.5", 2, 1, "Gold", "Late arrival"),
         ("B", None, "Guest", "Hut", "2 January 2024", "31 December 2024", "₹999", 0, 0, "Standard Package", "None")]
+
+
+def test_written_outcomes_are_read_not_computed(spark, sf0001, tmp_path):
+    """Only the outcomes in the folder count: here one change of each feed (made up for the test)."""
+    from stayflow.plans.feeds import route_notifications
+    from stayflow.sources import Tables
+    t = Tables(spark, sf0001)
+    change = t.booking_changes.filter("kind = 'status'").first()
+    request = t.booking_requests.first()
+    booking = t.bookings.filter("user_id is not null").first()
+    tables = {
+        "apply_booking_changes": ([(change.change_id, "status", booking.id, None)], "change_id bigint, kind string, booking_id bigint, reject_reason string"),
+        "check_availability": ([(request.request_id, True)], "request_id bigint, available boolean"),
+        "admit_booking_requests": ([(request.request_id, "unavailable")], "request_id bigint, reject_reason string"),
+        "apply_entity_changes": ([], "change_id bigint, reject_reason string")}
+    for job, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{job}_outcomes")
+    found = {(r.room, r.event, r.source_id) for r in route_notifications(spark, sf0001, str(tmp_path)).collect()}
+    assert found == {("admin-room", "booking-status-updated", change.change_id), (f"customer-{booking.user_id}", "booking-update", change.change_id),
+                     ("admin-room", "availability-check", request.request_id)}

@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from stayflow.plans import reference_sql
 from stayflow.streaming import access_log, feeds
@@ -54,32 +55,49 @@ def test_feed_ingestion_restart_equals_batch(spark, sf001):
     assert_same(table, out, "SELECT DISTINCT * FROM booking_changes")
 
 
-def test_booking_change_stream_restart_equals_serial(spark, sf001):
+def test_booking_changes_in_any_split_equal_serial(spark, sf001):
+    """Files hold changes out of order, and the last one repeats some of the first."""
     from stayflow.plans import SIGNING_KEY
     from stayflow.sources import Tables
-    from stayflow.streaming.booking_changes import keep_bookings_current
+    from stayflow.streaming.booking_changes import current_bookings, record_booking_changes
     from tests.test_booking_changes import serial_apply
 
-    out, folder, chunks = _split_feed(sf001, "booking_changes", 1)
-    # One file holding the whole feed plus a redelivered copy of some rows.
-    pq.write_table(chunks[0], os.path.join(folder, "part-0.parquet"))
+    out, folder, chunks = _split_feed(sf001, "booking_changes", 3)
     root = tempfile.mkdtemp(prefix="stayflow-stream-")
+    for i, chunk in enumerate(reversed(chunks)):
+        pq.write_table(chunk, os.path.join(folder, f"part-{i}.parquet"))
+        record_booking_changes(spark, out, f"{root}/history", f"{root}/checkpoint", max_files_per_trigger=1)
     t = Tables(spark, sf001)
-    keep_bookings_current(spark, out, t.bookings, t.payments, f"{root}/tables", f"{root}/checkpoint", SIGNING_KEY)
-    store = keep_bookings_current(spark, out, t.bookings, t.payments, f"{root}/tables", f"{root}/checkpoint",
-                                  SIGNING_KEY)
-    _, want_books, _ = serial_apply(sf001)
-    got = {r.id: (r.status, r.payment_status) for r in store.read("bookings").collect()}
+    result = current_bookings(spark, t.bookings, t.payments, f"{root}/history", SIGNING_KEY)
+    outcomes, want_books, want_payments = serial_apply(sf001)
+    assert {r.change_id: r.reject_reason for r in result.outcomes.collect()} == outcomes
+    got = {r.id: (r.status, r.payment_status) for r in result.tables["bookings"].collect()}
     assert got == {k: (b["status"], b["payment_status"]) for k, b in want_books.items()}
-    assert len(store.versions()) == 1
-
-
-def test_replayed_batch_is_skipped_and_nothing_removed(spark):
-    from stayflow.streaming.common import read_batches, write_batch
-    root = tempfile.mkdtemp(prefix="stayflow-sink-")
-    first = spark.createDataFrame([(1,), (2,)], "id bigint")
-    write_batch(first, root, 0)
-    write_batch(spark.createDataFrame([(9,)], "id bigint"), root, 0)
-    write_batch(spark.createDataFrame([(3,)], "id bigint"), root, 1)
-    assert sorted(r.id for r in read_batches(spark, root).collect()) == [1, 2, 3]
-    assert sorted(r.id for r in read_batches(spark, root, before=1).collect()) == [1, 2]
+    assert {r.id: r.status for r in result.tables["payments"].collect()} == {k: p["status"] for k, p in want_payments.items()}
+
+
+def test_requests_answered_again_after_a_failure_count_once(spark, tmp_path):
+    from stayflow.streaming.availability import answers
+    rows = spark.createDataFrame([(1, True), (2, False)], "request_id bigint, available boolean")
+    for _ in range(2):
+        rows.write.mode("append").parquet(f"{tmp_path}/answers")
+    assert sorted(answers(spark, f"{tmp_path}/answers").collect()) == [(1, True), (2, False)]
+
+
+def test_streams_over_empty_feeds(spark, sf001):
+    out, folder, chunks = _split_feed(sf001, "booking_changes", 1)
+    pq.write_table(chunks[0].slice(0, 0), os.path.join(folder, "part-0.parquet"))
+    root = tempfile.mkdtemp(prefix="stayflow-stream-")
+    feeds.ingest_change_feeds(spark, out, f"{root}/tables", f"{root}/checkpoints", feeds=("booking_changes",))
+    assert feeds.ingestion_report(spark, f"{root}/tables", feeds=("booking_changes",)).collect() == [("booking_changes", 0, 0)]
+
+
+def test_snapshots_are_never_overwritten(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+    from stayflow.sources.snapshots import read_snapshot, write_snapshot
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, kind string")
+    write_snapshot(rows, f"{tmp_path}/v1", partition_by=["kind"])
+    assert sorted(read_snapshot(spark, f"{tmp_path}/v1", ["id", "kind"]).collect()) == [(1, "a"), (2, None)]
+    assert os.path.exists(f"{tmp_path}/v1/_SUCCESS")
+    with pytest.raises(AnalysisException):
+        write_snapshot(rows.limit(0), f"{tmp_path}/v1")

@@ -1,7 +1,10 @@
 """Main texts and archive records of small pages made up for the test."""
 
 import gzip
+import math
+import random
 import zlib
+from collections import Counter
 
 from stayflow.llm.html_blocks import text_blocks
 from stayflow.llm.site_style import extract_main_text, shown_as_article
@@ -26,12 +29,12 @@ def test_main_text(spark):
         return (f"<body><nav><a>Menu {i}</a></nav><div class='site-notice'>Hi {i}</div><article><h1>Title {i}</h1><p>Text\n {i} &eacute;</p><div class='x'>Call us now</div>"
                 f"<section id=comments><p>first! {i}</p></section><form>mail {i}</form></article><div>Other {i}</div><footer>(c) {i}</footer>")
     rows = [(i, "http://a.example/p", page(i), "x") for i in range(20)]
-    rows += [(20, "http://b.example", "<p>One</p><ul><li><a href=x>link</a></ul><p>two", "x"), (21, None, None, None), (22, "odd", "", None), (23, None, "<main>m</main>", None)]
+    rows += [(20, "http://b.example", "<p>One</p><ul><li><a href=x>link</a></ul><p>two", "x"), (21, None, None, None), (22, "odd", "", None), (24, "http://b.example", "<a>x</a><hr><a>y</a><hr>z", None), (23, None, "<main>m</main>", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
     out = {r.page_id: r for r in extract_main_text(pages).collect()}
     assert all(out[i].text == f"Title {i}\n\nText {i} é" for i in range(20))
     assert [out[i].text for i in (20, 21, 22, 23)] == ["One\n\ntwo", "", "", "m"]
-    assert out[20].n_chars == 8 and len(out) == 24
+    assert out[20].n_chars == 8 and len(out) == 25 and out[24].text == "z"
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
@@ -43,6 +46,20 @@ def test_copies_do_not_cost_article_text(spark):
     assert all(out[400 + i] == "Title 1\n\nText 1\n\nCall us now" for i in range(6))
 
 
+def test_menus_are_known_by_their_entropy(spark):
+    """Lists of links go if their layouts have little entropy over the site, by a plain count; other text stays."""
+    rng = random.Random(5)
+    for varied in (0.0, 0.02, 0.3, 1.0):  # share of pages whose list has a length of its own
+        lengths = [rng.randrange(2, 40) if rng.random() < varied else 6 for _ in range(60)]
+        pages = [f"<main><h1><a>Title {i}</a></h1><p>Text {i}</p><ul class=q7>" + "".join(f"<li><a href=x>link {i} {j}</a>" for j in range(n)) + "</ul></main>"
+                 for i, n in enumerate(lengths)]
+        entropy = -sum(c / 60 * math.log(c / 60, 60) for c in Counter(lengths).values())
+        rows = [(i, "http://a.example/p", page) for i, page in enumerate(pages)]
+        for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+            links = [f"link {r.page_id} {j}" for j in range(lengths[r.page_id])]
+            assert r.text.split("\n\n") == [f"Title {r.page_id}", f"Text {r.page_id}"] + (links if entropy >= 0.1 else []), varied
+
+
 def test_names_of_layouts_and_topics_hide_nothing():
     def shown(page):
         blocks = text_blocks(page)

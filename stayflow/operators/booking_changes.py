@@ -32,10 +32,12 @@ BOOKING_FIELDS = ("status", "admin_notes", "payment_status", "payment_method")
 
 def resolve_changes(changes: DataFrame, bookings: DataFrame, key: str) -> DataFrame:
     """Each distinct change with the booking it names and its state-independent
-    reason for refusal (NULL when it may apply)."""
+    reason for refusal (NULL when it may apply).
+
+    Bookings are many however small their files, so they are merged with the changes rather than broadcast."""
     ch = distinct_by(changes, "change_id")
-    by_ref = bookings.select(F.col("booking_reference").alias("_ref"), F.col("id").alias("_ref_id"))
-    by_id = bookings.select(F.col("id").alias("_id_id"))
+    by_ref = bookings.select(F.col("booking_reference").alias("_ref"), F.col("id").alias("_ref_id")).hint("merge")
+    by_id = bookings.select(F.col("id").alias("_id_id")).hint("merge")
     ch = ch.join(by_ref, ch.booking_reference == by_ref._ref, "left").join(by_id, ch.booking_id == by_id._id_id, "left")
     kind = F.col("kind")
     by_reference = kind.isin("payment_order", "payment_callback", "payment_failure", "offline_confirmation")
@@ -75,7 +77,7 @@ def apply_booking_changes(bookings: DataFrame, payments: DataFrame, changes: Dat
                              F.col("total_amount").alias("_total"))
     known = last_value_before(ch.filter(F.col("target_booking").isNotNull()), "target_booking", "seq", setter,
                               "_set_before", span=seq_span)
-    known = (known.join(stored, "target_booking", "left")
+    known = (known.join(stored.hint("merge"), "target_booking", "left")
              .withColumn("_ps_before", F.coalesce(F.col("_set_before"), F.col("_stored_ps"))).drop("_set_before"))
     unknown = (ch.filter(F.col("target_booking").isNull())
                .withColumn("_stored_ps", F.lit(None).cast("string"))

@@ -350,7 +350,7 @@ def register_users(users: DataFrame, changes: DataFrame) -> ChangeSet:
     rows = rows.withColumn("_early", early)
     stored = users.select(F.col("email").alias("_email")).filter(F.col("_email").isNotNull()).distinct() \
         .withColumn("_taken", F.lit(True))
-    rows = rows.join(stored, "_email", "left")
+    rows = rows.join(stored.hint("merge"), "_email", "left")
     contenders = rows.filter(F.col("_early").isNull() & F.col("_taken").isNull())
     first = contenders.groupBy("_email").agg(F.min("seq").alias("_first_seq"))
     rows = rows.join(first, "_email", "left")

@@ -165,7 +165,7 @@ def feed_rows(tables: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
     stored_ids = reduce(DataFrame.unionByName, [
         tables[t].select(F.lit(t).alias("target"), F.col("id").alias("target_id"), F.lit(True).alias("_stored"))
         for t in TABLES])
-    rows = rows.join(stored_ids, ["target", "target_id"], "left")
+    rows = rows.join(stored_ids.hint("merge"), ["target", "target_id"], "left")  # holds all users
     signups = register_users(tables["users"], changes).outcomes.select("change_id", F.col("reject_reason").alias("_reg"))
     # The feed is far smaller than the tables; materialising it here keeps the
     # later per-table plans short.

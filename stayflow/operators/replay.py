@@ -40,7 +40,7 @@ def in_common_order(feeds: dict[str, DataFrame]) -> tuple[dict[str, DataFrame],
     placed = {}
     for i, (name, feed) in enumerate(feeds.items()):
         place = places.filter(F.col("feed") == i).select(F.col("id").alias(FEEDS[name]), "place")
-        placed[name] = materialize(feed.drop("seq").join(place, FEEDS[name]).withColumnRenamed("place", "seq").select(feed.columns), name)
+        placed[name] = materialize(feed.drop("seq").join(place.hint("merge"), FEEDS[name]).withColumnRenamed("place", "seq").select(feed.columns), name)
     return placed, range_end(places.count() + 1)
 
 
@@ -83,7 +83,7 @@ def cottage_of_the_moment(requests: DataFrame, periods: DataFrame, levels: int)
     lowest = (periods.select("type", "cottage_id", F.explode(period_ranges(F.col("since"), F.col("until"), levels)).alias("range"))
               .groupBy(F.col("type").alias("cottage_type"), "range").agg(F.min("cottage_id").alias("cottage_id")))
     found = (requests.filter("cottage_type is not null").select("request_id", "cottage_type", F.explode(moment_ranges(F.col("seq"), levels)).alias("range"))
-             .join(lowest, ["cottage_type", "range"]).groupBy("request_id").agg(F.min("cottage_id").alias("cottage_id")))
+             .join(lowest.hint("merge"), ["cottage_type", "range"]).groupBy("request_id").agg(F.min("cottage_id").alias("cottage_id")))
     return requests.join(found, "request_id", "left")
 
 

@@ -1,8 +1,14 @@
 """Physical plans: no Cartesian or nested-loop joins, Python only where intended,
 and pruned scans; results do not depend on the number of shuffle partitions."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from stayflow.operators.common import last_value_before
+from stayflow.operators.intervals import overlap_counts, overlap_pairs
+from stayflow.operators.replay import cottage_of_the_moment
 from stayflow.plans.registry import QUERIES
 from tests.oracle import _norm
 
@@ -40,3 +46,17 @@ def test_independent_of_shuffle_partitions(spark, sf001, name):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
         results.append(sorted((tuple(_norm(v) for v in r) for r in rows), key=repr))
     assert results[0] == results[1]
+
+
+def test_replicated_rows_are_not_broadcast(spark):
+    """Spark takes these sides for as small as the rows they come from, and would gather them in the driver."""
+    table = lambda columns, *rows: spark.sql(f"select * from values {', '.join(rows)} as t({columns})")
+    probes = table("id, k, a, b", "(1L, 7L, date'2024-01-01', date'2024-01-05')", "(2L, 8L, date'2024-01-01', date'2024-01-05')")
+    stays = table("k, i, o", "(7L, date'2024-01-03', date'2024-01-09')", "(8L, date'2024-02-03', date'2024-02-09')")
+    changes = table("id, seq, status", "(1L, 5L, 'paid')", "(2L, 6L, 'paid')")
+    requests = table("request_id, cottage_type, seq", "(1L, 'nook', 5L)", "(2L, 'loft', 6L)")
+    periods = table("type, cottage_id, since, until", "('nook', 3L, 0L, 8L)", "('loft', 4L, 0L, 8L)")
+    found = [overlap_counts(probes, stays, "k", "a", "b", "i", "o"), overlap_pairs(probes, stays, "k", "a", "b", "i", "o"),
+             last_value_before(changes, "id", "seq", F.col("status"), "before"), cottage_of_the_moment(requests, periods, 2).select("cottage_id")]
+    joins = [re.findall(r"(\w+Join) \[(\w+)", physical_plan(x)) for x in found]
+    assert [x[-1][0] for x in joins] == ["SortMergeJoin"] * 4

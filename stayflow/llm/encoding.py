@@ -33,7 +33,7 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and ASCII case.
 
     Such a tokenizer gives a text the ids of its space-separated parts in turn, so each
-    distinct part of a batch is encoded once, and kept for later batches. Parts made of
+    distinct part of a batch is encoded once, and kept for later batches of a task. Parts made of
     letters only go straight to the tokenizer's model, which takes a quarter of the time.
     Texts that may hold special tokens are encoded whole.
     """
@@ -72,6 +72,11 @@ class WordEncoder:
         known.update(zip(rest, self._encode(rest)))
         return [known[s] if len(s) == len(w) else known[s] + self.marks[w[-1]] for s, w in zip(stems, words)]
 
+    def forget(self) -> None:
+        """Give back the memory of remembered words, which the worker's next tasks may need for other work."""
+        self.known = {}
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by ``end_id``, and how many each text has."""
         texts = pc.fill_null(texts, "")

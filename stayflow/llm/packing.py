@@ -40,6 +40,7 @@ def _tokenized(batches: Iterable[pa.RecordBatch], definition: Broadcast, end_id:
                 batch.column("doc_id"), pa.array(np.full(len(counts), part, np.int32)), pa.array(place + np.cumsum(counts) - counts),
                 pa.array(counts), binary_slices(ids.astype(kind), counts)], ["doc_id", "part", "place", "n_tokens", "ids"])
             place += len(ids)
+    encoder.forget()
 
 
 def partition_starts(tokens: DataFrame) -> dict[int, int]:

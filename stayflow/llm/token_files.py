@@ -55,6 +55,7 @@ def _coded(batches: Iterable[pa.RecordBatch], definition: Broadcast, end_id: int
                 docs, ids, counts, size = [], [], [], 0
     if size:
         yield _coded_row(part, place, vocabulary, docs, np.concatenate(ids), np.concatenate(counts))
+    encoder.forget()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> None:

@@ -53,3 +53,17 @@ def test_checksums_of_stored_documents(spark, sf0001):
     ids = dict(zip(texts, plain_ids(texts.values(), 1)))
     for p in packed_documents(spark, sf0001).collect():
         assert p.ids_crc32 == zlib.crc32(np.array(ids[p.doc_id][p.start:p.start + p.length], "<u4").tobytes())
+
+
+def test_workers_forget_words_after_a_task(spark):
+    docs = spark.createDataFrame([(i, f"harbour{i} lantern{i}") for i in range(40)], "doc_id long, text string").repartition(4)
+    assert pack_documents(docs, default_tokenizer_file()).count() == 40
+
+    def remembered(batches):
+        import pyarrow as pa
+        from stayflow.llm import encoding
+
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(encoding._encoder[1].known) if encoding._encoder else 0]})
+
+    assert {r.n for r in docs.mapInArrow(remembered, "n long").collect()} == {0}
